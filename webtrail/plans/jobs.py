@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from webtrail.functions.channels import classify_channels as label_channels
 from webtrail.functions.channels import load_channel_rules
 from webtrail.functions.params import SESSION_PARAM_SLOTS, extract_event_params
-from webtrail.operators import reports, sessions as session_ops
+from webtrail.operators import customers as customer_ops
+from webtrail.operators import identity as identity_ops
+from webtrail.operators import reports
+from webtrail.operators import sessions as session_ops
 from webtrail.operators.staging import staged_events as stage_window
 from webtrail.plans import build
 from webtrail.sources.shards import (
@@ -30,7 +33,7 @@ from webtrail.sources.shards import (
     table_path,
     DAILY_TABLE,
 )
-from webtrail.sources.tables import new_table_path
+from webtrail.sources.tables import new_table_path, read_table, write_snapshot
 
 
 # --- shared inputs -----------------------------------------------------------
@@ -174,3 +177,146 @@ def item_interactions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.purchase_transactions(staged(spark, data_dir))
+
+
+# --- identity ----------------------------------------------------------------
+
+
+def identity_table(spark: SparkSession, sessions: DataFrame) -> DataFrame:
+    """Identity graph snapshot, rebuilt in full from all sessions and read back."""
+    target = new_table_path(spark, "customer-identity")
+    write_snapshot(identity_ops.identity_graph(sessions), target)
+    return read_table(spark, target)
+
+
+def _identity(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    sessions = session_table(spark, data_dir)
+    return sessions, identity_table(spark, sessions)
+
+
+def _stitched(spark: SparkSession, data_dir: str) -> DataFrame:
+    sessions, identity = _identity(spark, data_dir)
+    owners = identity_ops.device_owner(identity_ops.identity_edges(identity))
+    return identity_ops.stitch_sessions(sessions, owners)
+
+
+def customer_identity_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known customer: devices, ad click ids and transaction ids."""
+    return _identity(spark, data_dir)[1]
+
+
+def identity_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity_ops.identity_edges(_identity(spark, data_dir)[1])
+
+
+def device_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity_ops.device_owner(identity_ops.identity_edges(_identity(spark, data_dir)[1]))
+
+
+def stitched_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _stitched(spark, data_dir)
+
+
+def cross_device_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity_ops.cross_device_customers(
+        identity_ops.identity_edges(_identity(spark, data_dir)[1])
+    )
+
+
+def customer_lookup_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    identity = _identity(spark, data_dir)[1]
+    owners = identity_ops.device_owner(identity_ops.identity_edges(identity))
+    return identity_ops.customer_lookup_by_device(identity, owners)
+
+
+def ad_click_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity_ops.ad_click_conversions(_identity(spark, data_dir)[1])
+
+
+def device_login_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity_ops.device_login_history(staged(spark, data_dir))
+
+
+def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of devices and login ids, over any number of hops."""
+    return identity_ops.identity_components(
+        staged(spark, data_dir), lambda df, name: build.materialize(spark, df, name)
+    )
+
+
+# --- customers ---------------------------------------------------------------
+
+
+def _customer_measures(spark: SparkSession, data_dir: str, aggs) -> DataFrame:
+    return customer_ops.aggregate_customers(_stitched(spark, data_dir), aggs)
+
+
+def customer_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _customer_measures(spark, data_dir, customer_ops.milestone_aggs())
+
+
+def customer_activity_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    as_of = resolve_as_of(spark, data_dir, None)
+    return _customer_measures(spark, data_dir, customer_ops.activity_aggs(as_of))
+
+
+def customer_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _customer_measures(spark, data_dir, customer_ops.engagement_aggs())
+
+
+def customer_newsletter_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _customer_measures(spark, data_dir, customer_ops.newsletter_value_aggs())
+
+
+def customer_diversity_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+    as_of = resolve_as_of(spark, data_dir, None)
+    return _customer_measures(spark, data_dir, customer_ops.diversity_recency_aggs(as_of))
+
+
+def customer_first_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _customer_measures(spark, data_dir, customer_ops.first_last_aggs())
+
+
+def customer_modes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _customer_measures(spark, data_dir, customer_ops.mode_aggs())
+
+
+def customer_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _customer_measures(spark, data_dir, customer_ops.acquisition_aggs())
+
+
+def customer_item_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_ops.customer_item_history(_stitched(spark, data_dir))
+
+
+def customer_item_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item rankings for every profile customer ('' when the customer viewed nothing)."""
+    stitched = _stitched(spark, data_dir)
+    rankings = customer_ops.customer_item_rankings(customer_ops.customer_item_history(stitched))
+    columns = ["last_viewed_items", "most_viewed_items", "most_viewed_categories"]
+    customers = stitched.select("customer_id").distinct()
+    return customers.join(rankings, "customer_id", "left").fillna("", subset=columns)
+
+
+def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    as_of = resolve_as_of(spark, data_dir, None)
+    target = new_table_path(spark, "customer-profile")
+    write_snapshot(customer_ops.customer_profile(_stitched(spark, data_dir), as_of), target)
+    return read_table(spark, target)
+
+
+def customer_profile_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer profile table, rebuilt in full."""
+    return profile_table(spark, data_dir)
+
+
+def customer_channel_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_ops.customer_channel_paths(_stitched(spark, data_dir))
+
+
+def customer_value_by_acquisition_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_ops.customer_value_by_acquisition_channel(profile_table(spark, data_dir))
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_ops.customer_cohorts(profile_table(spark, data_dir))
