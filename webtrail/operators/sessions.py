@@ -324,3 +324,60 @@ def build_sessions(
         col = columns.get(name, name)
         select.append(col)
     return sessions.select(*select)
+
+
+# --- session diagnostics ---------------------------------------------------
+
+
+def channel_touch_events(staged: DataFrame) -> DataFrame:
+    """Every referral touch event, with whether it may attribute its session."""
+    touch = staged.where(F.col("event_name").isin(list(TOUCH_EVENTS)))
+    ignore = param("ignore_referrer", INT_SLOT)
+    return touch.select(
+        "fpc_id",
+        "session_id",
+        "event_timestamp",
+        F.lower(param("source", STRING_SLOT)).alias("source"),
+        F.lower(param("medium", STRING_SLOT)).alias("medium"),
+        F.lower(param("campaign", STRING_SLOT)).alias("campaign"),
+        param("entrances", INT_SLOT).alias("entrances"),
+        ignore.alias("ignore_referrer"),
+        ignore.isNull().alias("eligible"),
+    )
+
+
+def sessions_crossing_shards(staged: DataFrame) -> DataFrame:
+    """Sessions whose events lie in more than one export shard."""
+    return (
+        staged.where(F.col("session_id").isNotNull())
+        .groupBy(*SESSION_KEYS)
+        .agg(
+            utc_date(F.min("event_timestamp")).alias("session_date"),
+            F.min("table_suffix").alias("first_shard"),
+            F.max("table_suffix").alias("last_shard"),
+            F.size(F.collect_set("table_suffix")).cast("long").alias("shards"),
+        )
+        .where(F.col("shards") > 1)
+    )
+
+
+def capped_sessions(inputs: DataFrame, limit: int = LIST_LIMIT) -> DataFrame:
+    """Sessions whose id lists or item list exceed the cap, with the uncapped counts.
+
+    Distinct ids are counted by de-duplicating (session, list, id) rows first,
+    which spreads a hot session over many tasks, then counting per session.
+    """
+    ids = _id_rows(inputs, ID_LISTS).select(*SESSION_KEYS, "_kind")
+    items = inputs.select(*SESSION_KEYS, F.col("is_item_event").alias("_item"))
+    counts = (
+        items.unionByName(ids, allowMissingColumns=True)
+        .groupBy(*SESSION_KEYS)
+        .agg(
+            F.count_if(F.col("_kind") == "customer_id").alias("login_ids"),
+            F.count_if(F.col("_kind") == "gclid").alias("click_ids"),
+            F.count_if(F.col("_kind") == "transaction_id").alias("transaction_ids"),
+            F.count_if(F.col("_item")).alias("item_events"),
+        )
+    )
+    over = [F.col(c) > limit for c in ("login_ids", "click_ids", "transaction_ids", "item_events")]
+    return counts.where(over[0] | over[1] | over[2] | over[3])

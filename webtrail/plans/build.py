@@ -25,6 +25,7 @@ from webtrail.functions.timeutil import as_date
 from webtrail.operators.reports import channel_daily
 from webtrail.operators.sessions import build_sessions, session_inputs
 from webtrail.operators.staging import stage_events
+from webtrail.schemas import CHANNEL_REPORT_COLUMNS, SESSION_COLUMNS
 from webtrail.sources.shards import DEFAULT_START_DATE, scan_suffix_range
 from webtrail.sources.tables import (
     new_table_path,
@@ -111,7 +112,7 @@ def build_session_table(
     window = full_build_window(as_date(as_of), as_date(start_date))
     sessions = sessions_from_events(spark, raw, clauses, window.shard_lo, window.shard_hi)
     write_snapshot(sessions, target, partition_by=SESSION_PARTITION)
-    return read_table(spark, target)
+    return read_table(spark, target).select(*SESSION_COLUMNS)
 
 
 def refresh_session_table(
@@ -145,7 +146,7 @@ def refresh_session_table(
     sessions = sessions_from_events(spark, raw, clauses, shard_lo, window.shard_hi)
     rebuilt = sessions.where(F.col(SESSION_PARTITION).between(F.lit(days[0]), F.lit(days[-1])))
     replace_partitions(spark, rebuilt, target, SESSION_PARTITION, days)
-    return read_table(spark, target)
+    return read_table(spark, target).select(*SESSION_COLUMNS)
 
 
 def replay_session_table(
@@ -167,7 +168,7 @@ def replay_session_table(
 def build_channel_report(spark: SparkSession, sessions: DataFrame, target: str) -> DataFrame:
     """First run of the daily channel report: all session days, whole table replaced."""
     write_snapshot(channel_daily(sessions), target, partition_by=REPORT_PARTITION)
-    return read_table(spark, target)
+    return read_table(spark, target).select(*CHANNEL_REPORT_COLUMNS)
 
 
 def refresh_channel_report(
@@ -198,4 +199,4 @@ def refresh_channel_report(
     report = channel_daily(rows).where(F.col(REPORT_PARTITION).between(F.lit(lo), F.lit(hi)))
     days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
     replace_partitions(spark, report, target, REPORT_PARTITION, days)
-    return read_table(spark, target)
+    return read_table(spark, target).select(*CHANNEL_REPORT_COLUMNS)

@@ -18,9 +18,13 @@ from pyspark.sql import functions as F
 from webtrail.functions.channels import classify_channels as label_channels
 from webtrail.functions.channels import load_channel_rules
 from webtrail.functions.params import SESSION_PARAM_SLOTS, extract_event_params
+from webtrail.operators import approx as approx_ops
 from webtrail.operators import customers as customer_ops
 from webtrail.operators import identity as identity_ops
+from webtrail.operators import quality as quality_ops
 from webtrail.operators import reports
+from webtrail.operators import shards as shard_ops
+from webtrail.operators import staging as staging_ops
 from webtrail.operators import sessions as session_ops
 from webtrail.operators.staging import staged_events as stage_window
 from webtrail.plans import build
@@ -32,8 +36,9 @@ from webtrail.sources.shards import (
     resolve_as_of,
     table_path,
     DAILY_TABLE,
+    INTRADAY_TABLE,
 )
-from webtrail.sources.tables import new_table_path, read_table, write_snapshot
+from webtrail.sources.tables import new_table_path, newest_partition, read_table, write_snapshot
 
 
 # --- shared inputs -----------------------------------------------------------
@@ -320,3 +325,126 @@ def customer_value_by_acquisition_channel(spark: SparkSession, data_dir: str) ->
 
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_ops.customer_cohorts(profile_table(spark, data_dir))
+
+
+# --- session diagnostics -------------------------------------------------------
+
+
+def channel_touch_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return session_ops.channel_touch_events(staged(spark, data_dir))
+
+
+def sessions_crossing_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return session_ops.sessions_crossing_shards(staged(spark, data_dir))
+
+
+def capped_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return session_ops.capped_sessions(_inputs(spark, data_dir))
+
+
+def quarantine_unkeyed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged events without a real session, written apart from the session input."""
+    target = new_table_path(spark, "quarantined-events")
+    staging_ops.quarantine_unkeyed_events(staged(spark, data_dir)).write.parquet(target)
+    return read_table(spark, target)
+
+
+# --- shard diagnostics -----------------------------------------------------------
+
+
+def shard_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shard_ops.shard_profile(read_export(spark, data_dir))
+
+
+def shard_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shard_ops.shard_anomalies(read_export(spark, data_dir))
+
+
+def internal_traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shard_ops.internal_traffic_report(read_shards(spark, table_path(data_dir, DAILY_TABLE)))
+
+
+def intraday_daily_reconciliation(
+    spark: SparkSession, data_dir: str, day: str | dt.date | None = None
+) -> DataFrame:
+    """Leftover intraday shard against the daily shard of the same day.
+
+    The day defaults to the newest daily shard, whose intraday copy is the one
+    not yet cleared.
+    """
+    daily = read_shards(spark, table_path(data_dir, DAILY_TABLE))
+    intraday = read_shards(spark, table_path(data_dir, INTRADAY_TABLE))
+    if day is None:
+        day = daily.agg(F.max("table_suffix").alias("s")).first()["s"]
+    return shard_ops.intraday_daily_reconciliation(intraday, daily, day)
+
+
+def source_freshness_check(
+    spark: SparkSession, data_dir: str, now: dt.datetime | None = None
+) -> DataFrame:
+    """Age of the newest loaded shard against the warn and error limits."""
+    now = dt.datetime.now(dt.timezone.utc) if now is None else now
+    return shard_ops.source_freshness(read_export(spark, data_dir), now)
+
+
+def shards_to_refresh(
+    spark: SparkSession, data_dir: str, target: str, as_of: str | dt.date | None = None
+) -> DataFrame:
+    """Shards a daily session run over `target` reads, with their staged row counts."""
+    as_of = resolve_as_of(spark, data_dir, as_of)
+    hwm = newest_partition(spark, target, build.SESSION_PARTITION)
+    if hwm is None:
+        raise ValueError(f"no session table at {target}; a first run reads every shard")
+    return shard_ops.shards_to_refresh(staged(spark, data_dir, as_of), hwm, as_of)
+
+
+# --- data quality ----------------------------------------------------------------
+
+
+def output_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The four output tables, built from the export."""
+    as_of = resolve_as_of(spark, data_dir, None)
+    sessions = session_table(spark, data_dir, as_of)
+    identity = identity_table(spark, sessions)
+    owners = identity_ops.device_owner(identity_ops.identity_edges(identity))
+    stitched = identity_ops.stitch_sessions(sessions, owners)
+    profile_path = new_table_path(spark, "customer-profile")
+    write_snapshot(customer_ops.customer_profile(stitched, as_of), profile_path)
+    report = build.build_channel_report(spark, sessions, new_table_path(spark, "channel-report"))
+    return {
+        "sessions_full_build": sessions,
+        "customer_identity_snapshot": identity,
+        "customer_profile_snapshot": read_table(spark, profile_path),
+        "channel_performance_full_build": report,
+    }
+
+
+def data_quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The not-NULL and uniqueness assertions on the four output tables."""
+    return quality_ops.assertion_report(
+        output_tables(spark, data_dir), quality_ops.OUTPUT_TABLE_ASSERTIONS
+    )
+
+
+# --- approximate reports ---------------------------------------------------------
+
+
+def channel_daily_approx_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_ops.channel_daily_approx_users(session_table(spark, data_dir))
+
+
+def engagement_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_ops.engagement_time_quantiles(session_table(spark, data_dir))
+
+
+def daily_devices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_ops.daily_devices_approx(staged(spark, data_dir))
+
+
+def top_viewed_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products holding at least 1% of all product views."""
+    counts = build.materialize(
+        spark, approx_ops.item_view_counts(staged(spark, data_dir)), "item-views"
+    )
+    total = counts.agg(F.sum("est_views").alias("v")).first()["v"] or 0
+    return approx_ops.top_viewed_items(counts, total)
