@@ -38,7 +38,9 @@ from webtrail.sources.shards import (
     DAILY_TABLE,
     INTRADAY_TABLE,
 )
+from webtrail.schemas import CHANNEL_REPORT_COLUMNS, EVENT_COLUMNS, SESSION_COLUMNS
 from webtrail.sources.tables import new_table_path, newest_partition, read_table, write_snapshot
+from webtrail.streaming import intraday as live
 
 
 # --- shared inputs -----------------------------------------------------------
@@ -448,3 +450,59 @@ def top_viewed_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     total = counts.agg(F.sum("est_views").alias("v")).first()["v"] or 0
     return approx_ops.top_viewed_items(counts, total)
+
+
+# --- intraday streams --------------------------------------------------------------
+
+
+def _intraday_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return live.read_intraday_stream(spark, table_path(data_dir, INTRADAY_TABLE))
+
+
+def stream_staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the intraday stream continuously into an append-only table."""
+    output = new_table_path(spark, "intraday-staged")
+    checkpoint = new_table_path(spark, "intraday-staged-checkpoint")
+    live.run_to_end(live.stream_staged_events(_intraday_stream(spark, data_dir), output, checkpoint))
+    return read_table(spark, output)
+
+
+def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct intraday row once, however far apart its copies arrive."""
+    output = new_table_path(spark, "intraday-deduplicated")
+    checkpoint = new_table_path(spark, "intraday-dedup-checkpoint")
+    live.run_to_end(live.stream_event_dedup(_intraday_stream(spark, data_dir), output, checkpoint))
+    return read_table(spark, output).select(*EVENT_COLUMNS)
+
+
+def _live(spark: SparkSession, data_dir: str, **targets: bool) -> live.LiveTables:
+    tables = live.LiveTables(
+        events=new_table_path(spark, "intraday-events"),
+        sessions=new_table_path(spark, "live-sessions") if targets.get("sessions") else None,
+        channel_report=new_table_path(spark, "live-channel-report") if targets.get("report") else None,
+        hourly_revenue=new_table_path(spark, "live-hourly-revenue") if targets.get("revenue") else None,
+    )
+    checkpoint = new_table_path(spark, "live-checkpoint")
+    query = live.run_live_tables(
+        spark, _intraday_stream(spark, data_dir), tables, rules(spark, data_dir), checkpoint
+    )
+    live.run_to_end(query)
+    return tables
+
+
+def stream_session_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live session table kept from the intraday stream by merging sessions by key."""
+    tables = _live(spark, data_dir, sessions=True)
+    return read_table(spark, tables.sessions).select(*SESSION_COLUMNS)
+
+
+def stream_channel_performance_today(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live daily channel report over the streamed session table."""
+    tables = _live(spark, data_dir, sessions=True, report=True)
+    return read_table(spark, tables.channel_report).select(*CHANNEL_REPORT_COLUMNS)
+
+
+def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live purchases, revenue and buyers per hour from the intraday stream."""
+    tables = _live(spark, data_dir, revenue=True)
+    return read_table(spark, tables.hourly_revenue).select("hour", "purchases", "revenue", "buyers")
