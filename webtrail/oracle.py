@@ -1,0 +1,20 @@
+"""SQL statements of what several jobs return, in DuckDB's dialect.
+
+They run over views named after the export tables (`ga_events`,
+`ga_events_intraday`, `channel_rules`) with the run day 2024-02-05 and serve
+as an independent statement of the jobs' results in the tests. Each lives in
+its own file under `webtrail/sql/`, named for what it computes.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "sql"
+
+
+def load(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+ORACLE_SQL: dict[str, str] = {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -15,6 +15,7 @@ is then never re-created from its tail alone.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +32,10 @@ from webtrail.sources.tables import (
     new_table_path,
     newest_partition,
     read_table,
+    read_text,
     replace_partitions,
     write_snapshot,
+    write_text,
 )
 
 SESSION_PARTITION = "session_date"
@@ -57,6 +60,51 @@ class RunWindow:
         return [self.lo + dt.timedelta(days=i) for i in range((self.hi - self.lo).days + 1)]
 
 
+def _record_path(target: str, run: str) -> str:
+    # Folders starting with '_' are invisible to Parquet readers of the table.
+    return f"{target.rstrip('/')}/_runs/{run}.json"
+
+
+def pending_window(spark: SparkSession, target: str, run: str) -> RunWindow | None:
+    """The window recorded by an earlier attempt of `run` that did not finish, if any.
+
+    A run moves the table's high-water mark as soon as it writes a newer
+    partition, so an attempt that stopped part-way would make a rerun compute
+    a narrower window. The window is therefore recorded before the first
+    write and reused until the run finishes.
+    """
+    text = read_text(spark, _record_path(target, run))
+    if not text:
+        return None
+    record = json.loads(text)
+    if record.get("finished"):
+        return None
+    return RunWindow(
+        *(as_date(record[k]) if record[k] else None for k in ("lo", "hi", "shard_lo", "shard_hi"))
+    )
+
+
+def record_window(spark: SparkSession, target: str, run: str, window: RunWindow) -> None:
+    write_text(spark, _record_path(target, run), json.dumps(_window_record(window, False)))
+
+
+def _window_record(window: RunWindow, finished: bool) -> dict:
+    def iso(d):
+        return d.isoformat() if d else None
+
+    return {
+        "lo": iso(window.lo),
+        "hi": iso(window.hi),
+        "shard_lo": iso(window.shard_lo),
+        "shard_hi": iso(window.shard_hi),
+        "finished": finished,
+    }
+
+
+def finish_run(spark: SparkSession, target: str, run: str, window: RunWindow) -> None:
+    write_text(spark, _record_path(target, run), json.dumps(_window_record(window, True)))
+
+
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate result to the shared work folder and read it back.
 
@@ -134,18 +182,23 @@ def refresh_session_table(
     as_of = as_date(as_of)
     if backfill_day is not None:
         window = backfill_window(as_date(backfill_day), pad)
+        run = f"sessions-backfill-{window.lo.isoformat()}"
     else:
-        hwm = newest_partition(spark, target, SESSION_PARTITION)
-        if hwm is None:
-            return build_session_table(spark, raw, clauses, target, as_of, start_date)
-        window = incremental_window(hwm, as_of, pad)
+        run = f"sessions-daily-{as_of.isoformat()}"
+        window = pending_window(spark, target, run)
+        if window is None:
+            hwm = newest_partition(spark, target, SESSION_PARTITION)
+            if hwm is None:
+                return build_session_table(spark, raw, clauses, target, as_of, start_date)
+            window = incremental_window(hwm, as_of, pad)
+    record_window(spark, target, run, window)
     days = window.days()
-    if not days:
-        return read_table(spark, target).select(*SESSION_COLUMNS)
-    shard_lo = max(window.shard_lo, as_date(start_date))
-    sessions = sessions_from_events(spark, raw, clauses, shard_lo, window.shard_hi)
-    rebuilt = sessions.where(F.col(SESSION_PARTITION).between(F.lit(days[0]), F.lit(days[-1])))
-    replace_partitions(spark, rebuilt, target, SESSION_PARTITION, days)
+    if days:
+        shard_lo = max(window.shard_lo, as_date(start_date))
+        sessions = sessions_from_events(spark, raw, clauses, shard_lo, window.shard_hi)
+        rebuilt = sessions.where(F.col(SESSION_PARTITION).between(F.lit(days[0]), F.lit(days[-1])))
+        replace_partitions(spark, rebuilt, target, SESSION_PARTITION, days)
+    finish_run(spark, target, run, window)
     return read_table(spark, target).select(*SESSION_COLUMNS)
 
 

@@ -126,5 +126,28 @@ def replace_partitions(
             empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={day.isoformat()}")
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (a run record) through the cluster file system."""
+    fs, hpath = _hadoop_path(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Content of a small text file, None when it does not exist."""
+    fs, hpath = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
