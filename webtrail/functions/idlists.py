@@ -85,7 +85,14 @@ def last_value(value: str, order: str) -> Column:
 def most_frequent(value: str) -> Column:
     """Commonest value in the group; NULL is counted and can win; ties by the smallest.
 
-    The value is wrapped in a struct so NULL takes part (struct ordering puts
-    a NULL field first). The buffer holds one counter per distinct value.
+    `mode` skips NULLs, so values are encoded as strings first: NULL becomes
+    '' and any other value gets a one-character prefix. The encoding keeps
+    the order (NULL below every value) and `mode(..., deterministic=True)`
+    returns the smallest of tied values. The buffer holds one counter per
+    distinct value.
     """
-    return F.mode(F.struct(F.col(value).alias("v")), deterministic=True)["v"]
+    encoded = F.when(F.col(value).isNull(), F.lit("")).otherwise(
+        F.concat(F.lit("v"), F.col(value).cast("string"))
+    )
+    winner = F.mode(encoded, deterministic=True)
+    return F.when(winner != "", F.substring(winner, 2, 1 << 30))
