@@ -50,8 +50,26 @@ def sql_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         con.close()
 
 
-def _key(row: tuple) -> str:
-    return repr(row)
+def _coarse(value):
+    """Sort key part that tolerates float noise from summation order."""
+    if isinstance(value, float):
+        return ("f", round(value, 2))
+    if isinstance(value, tuple):
+        return ("t", tuple(_coarse(v) for v in value))
+    return ("v", repr(value))
+
+
+def _key(row: tuple):
+    return repr(_coarse(row))
+
+
+def same(a, b) -> bool:
+    """Equality with a relative tolerance on floats."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(same(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def diff(df: DataFrame, data_dir: str, sql: str, ordered: bool = False, limit: int = 5) -> list[str]:
@@ -66,18 +84,7 @@ def diff(df: DataFrame, data_dir: str, sql: str, ordered: bool = False, limit: i
         expected = sorted(expected, key=_key)
     if len(actual) != len(expected):
         problems.append(f"row counts differ: job {len(actual)} vs sql {len(expected)}")
-    if ordered:
-        mismatches = [(a, e) for a, e in zip(actual, expected) if a != e]
-        for a, e in mismatches[:limit]:
-            problems.append(f"job {a}\n     sql {e}")
-    else:
-        from collections import Counter
-
-        a, e = Counter(actual), Counter(expected)
-        only_job = list((a - e).elements())
-        only_sql = list((e - a).elements())
-        for row in only_job[:limit]:
-            problems.append(f"only in job: {row}")
-        for row in only_sql[:limit]:
-            problems.append(f"only in sql: {row}")
+    mismatches = [(a, e) for a, e in zip(actual, expected) if not same(a, e)]
+    for a, e in mismatches[:limit]:
+        problems.append(f"job {a}\n     sql {e}")
     return problems
