@@ -2,8 +2,10 @@
 
 `event_params` is an array of (key, value) entries where at most one typed slot
 of the value is set. A key may repeat within one event; the first entry wins.
-The bag is scanned with array functions inside the row, never exploded and
-regrouped, so the lookup adds no shuffle.
+The lookup stays inside the row (no explode and regroup, so no shuffle) and
+uses only code-generated expressions: `array_position` over the bag's key
+array finds the first entry with the key, and `get` reads it. A lambda
+`filter` would be interpreted per element, once per parameter.
 """
 
 from __future__ import annotations
@@ -32,8 +34,8 @@ SESSION_PARAM_SLOTS = {
 def param(key: str, slot: str = STRING_SLOT, params: str | Column = "event_params") -> Column:
     """The given slot of the first entry whose key equals `key` exactly; NULL if absent."""
     bag = F.col(params) if isinstance(params, str) else params
-    first = F.get(F.filter(bag, lambda p: p["key"] == F.lit(key)), 0)
-    return first["value"][slot]
+    position = F.array_position(bag["key"], F.lit(key))  # 1-based; 0 when absent
+    return F.get(bag, position - 1)["value"][slot]
 
 
 def extract_event_params(

@@ -40,6 +40,9 @@ from webtrail.sources.tables import (
 
 SESSION_PARTITION = "session_date"
 REPORT_PARTITION = "date"
+# Order of rows within a session day: by device, then session (unique per row).
+SESSION_CLUSTER = ["fpc_id", "session_id"]
+REPORT_CLUSTER = ["session_channel_grouping", "session_source", "session_medium"]
 # Days of shards read before the first rebuilt day: sessions cross midnight
 # and shard days, and rows can land in a shard up to two days late.
 SHARD_PAD_DAYS = 2
@@ -159,7 +162,7 @@ def build_session_table(
     """First run: build every session from all shards of the window and replace the table."""
     window = full_build_window(as_date(as_of), as_date(start_date))
     sessions = sessions_from_events(spark, raw, clauses, window.shard_lo, window.shard_hi)
-    write_snapshot(sessions, target, partition_by=SESSION_PARTITION)
+    write_snapshot(sessions, target, partition_by=SESSION_PARTITION, cluster_by=SESSION_CLUSTER)
     return read_table(spark, target).select(*SESSION_COLUMNS)
 
 
@@ -197,7 +200,7 @@ def refresh_session_table(
         shard_lo = max(window.shard_lo, as_date(start_date))
         sessions = sessions_from_events(spark, raw, clauses, shard_lo, window.shard_hi)
         rebuilt = sessions.where(F.col(SESSION_PARTITION).between(F.lit(days[0]), F.lit(days[-1])))
-        replace_partitions(spark, rebuilt, target, SESSION_PARTITION, days)
+        replace_partitions(spark, rebuilt, target, SESSION_PARTITION, days, SESSION_CLUSTER)
     finish_run(spark, target, run, window)
     return read_table(spark, target).select(*SESSION_COLUMNS)
 
@@ -220,7 +223,7 @@ def replay_session_table(
 
 def build_channel_report(spark: SparkSession, sessions: DataFrame, target: str) -> DataFrame:
     """First run of the daily channel report: all session days, whole table replaced."""
-    write_snapshot(channel_daily(sessions), target, partition_by=REPORT_PARTITION)
+    write_snapshot(channel_daily(sessions), target, partition_by=REPORT_PARTITION, cluster_by=REPORT_CLUSTER)
     return read_table(spark, target).select(*CHANNEL_REPORT_COLUMNS)
 
 
@@ -251,5 +254,5 @@ def refresh_channel_report(
         hi = max(as_date(newest), hwm) if newest is not None else hwm
     report = channel_daily(rows).where(F.col(REPORT_PARTITION).between(F.lit(lo), F.lit(hi)))
     days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
-    replace_partitions(spark, report, target, REPORT_PARTITION, days)
+    replace_partitions(spark, report, target, REPORT_PARTITION, days, REPORT_CLUSTER)
     return read_table(spark, target).select(*CHANNEL_REPORT_COLUMNS)

@@ -74,8 +74,25 @@ def newest_partition(spark: SparkSession, path: str, column: str) -> dt.date | N
     return None if row is None or row["m"] is None else as_date(row["m"])
 
 
-def write_snapshot(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+def clustered(df: DataFrame, partition_by: str, cluster_by: list[str] | None) -> DataFrame:
+    """Range-partition rows by (partition column, cluster columns) before a partitioned write.
+
+    Each write task then covers one or a few day folders instead of every day
+    (tasks x days small files otherwise), and files come out ordered by the
+    cluster columns, which gives readers tight min/max statistics. Cluster
+    columns that are unique per row keep the ranges balanced even when one
+    value of the first column is very frequent.
+    """
+    keys = [partition_by] + list(cluster_by or [])
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
+def write_snapshot(
+    df: DataFrame, path: str, partition_by: str | None = None, cluster_by: list[str] | None = None
+) -> None:
     """Replace the whole table."""
+    if partition_by:
+        df = clustered(df, partition_by, cluster_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -100,6 +117,7 @@ def replace_partitions(
     path: str,
     column: str,
     days: list[dt.date] | None = None,
+    cluster_by: list[str] | None = None,
 ) -> None:
     """Replace exactly the day partitions in `days` with the rows of `df`.
 
@@ -113,7 +131,8 @@ def replace_partitions(
     days = sorted(set(days or []))
     before = {day: _partition_files(spark, path, column, day) for day in days}
     (
-        df.write.mode("overwrite")
+        clustered(df, column, cluster_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
