@@ -68,20 +68,20 @@ def _record_path(target: str, run: str) -> str:
     return f"{target.rstrip('/')}/_runs/{run}.json"
 
 
-def pending_window(spark: SparkSession, target: str, run: str) -> RunWindow | None:
-    """The window recorded by an earlier attempt of `run` that did not finish, if any.
+def recorded_window(spark: SparkSession, target: str, run: str) -> RunWindow | None:
+    """The window an earlier attempt of `run` recorded, if any.
 
     A run moves the table's high-water mark as soon as it writes a newer
-    partition, so an attempt that stopped part-way would make a rerun compute
-    a narrower window. The window is therefore recorded before the first
-    write and reused until the run finishes.
+    partition. Computing the window afresh on a rerun would therefore narrow
+    it — after a stop part-way, or after a finished run — and sessions
+    without a length bound (NULL session ids) would come out differently.
+    The window is recorded before the first write, and a rerun of the same
+    run reads the same shards and replaces the same days.
     """
     text = read_text(spark, _record_path(target, run))
     if not text:
         return None
     record = json.loads(text)
-    if record.get("finished"):
-        return None
     return RunWindow(
         *(as_date(record[k]) if record[k] else None for k in ("lo", "hi", "shard_lo", "shard_hi"))
     )
@@ -188,7 +188,7 @@ def refresh_session_table(
         run = f"sessions-backfill-{window.lo.isoformat()}"
     else:
         run = f"sessions-daily-{as_of.isoformat()}"
-        window = pending_window(spark, target, run)
+        window = recorded_window(spark, target, run)
         if window is None:
             hwm = newest_partition(spark, target, SESSION_PARTITION)
             if hwm is None:
