@@ -46,10 +46,10 @@ def test_components_match_union_find(spark, odd_dir):
 
 def test_long_chain_converges(spark):
     from webtrail.operators.identity import connected_components
-    from webtrail.plans.build import materialize
+    from webtrail.sources.tables import RunScratch
 
     n = 300
     edges = spark.createDataFrame([(f"v{i:04d}", f"v{i + 1:04d}") for i in range(n)], "u string, v string")
-    labels = connected_components(edges, lambda df, name: materialize(spark, df, name))
+    labels = connected_components(edges, RunScratch(spark))
     got = {r.vertex: r.component for r in labels.collect()}
     assert len(got) == n + 1 and set(got.values()) == {"v0000"}

@@ -26,7 +26,7 @@ def inputs(spark, small_dir):
 
 def sessions_from(spark, inputs, lo, hi, day_lo, day_hi):
     raw, clauses = inputs
-    s = build.sessions_from_events(spark, raw, clauses, lo, hi, compact=False)
+    s = build.sessions_from_events(spark, raw, clauses, lo, hi)
     return s.where(F.col("session_date").between(F.lit(day_lo), F.lit(day_hi)))
 
 

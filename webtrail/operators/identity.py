@@ -7,11 +7,10 @@ identities transitively as a separate job.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from webtrail.sources.tables import RunScratch
 from webtrail.functions.idlists import (
     ID_LIMIT,
     collect_id_list,
@@ -224,16 +223,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def connected_components(
     edges: DataFrame,
-    materialize: Callable[[DataFrame, str], DataFrame],
+    scratch: RunScratch,
     max_rounds: int = 100,
 ) -> DataFrame:
     """Label every vertex of an undirected graph with the smallest vertex of its component.
 
     Alternates the large-star and small-star steps (Kiveris et al., 2014)
-    until the edge set stops changing; each round is written out by
-    `materialize` to cut lineage. Returns (vertex, component).
+    until the edge set stops changing; each round is written to the run's
+    scratch folder to cut lineage, and the round before it is then deleted.
+    Returns (vertex, component), read from the last round.
     """
-    current = materialize(
+    current = scratch.materialize(
         edges.select(
             F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
         ).where(F.col("u") != F.col("v")).distinct(),
@@ -241,7 +241,9 @@ def connected_components(
     )
     signature = None
     for _ in range(max_rounds):
-        current = materialize(_small_star(_large_star(current)), "components-edges")
+        previous = current
+        current = scratch.materialize(_small_star(_large_star(current)), "components-edges")
+        scratch.discard(_folder(previous))
         row = current.agg(
             F.count(F.lit(1)).alias("n"),
             F.bit_xor(F.xxhash64("u", "v")).alias("h"),
@@ -259,9 +261,13 @@ def connected_components(
     return labels
 
 
-def identity_components(
-    staged: DataFrame, materialize: Callable[[DataFrame, str], DataFrame]
-) -> DataFrame:
+def _folder(df: DataFrame) -> str:
+    """Folder a materialized table was read from."""
+    first = df.inputFiles()[0]
+    return first.rsplit("/", 1)[0]
+
+
+def identity_components(staged: DataFrame, scratch: RunScratch) -> DataFrame:
     """Devices and login ids joined by shared events, resolved over any number of hops.
 
     Vertex names are `device:<fpc_id>` and `customer:<user_id>`; the component
@@ -278,7 +284,7 @@ def identity_components(
     vertices = pairs.select(F.col("u").alias("vertex")).unionByName(
         pairs.select(F.col("v").alias("vertex"))
     ).distinct()
-    labels = connected_components(pairs, materialize)
+    labels = connected_components(pairs, scratch)
     # Vertices whose only edges are to themselves cannot occur (kinds differ),
     # so every vertex of a pair appears in the component labels.
     labelled = vertices.join(labels, "vertex", "left").withColumn(

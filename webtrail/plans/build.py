@@ -29,6 +29,7 @@ from webtrail.operators.staging import stage_events
 from webtrail.schemas import CHANNEL_REPORT_COLUMNS, SESSION_COLUMNS
 from webtrail.sources.shards import DEFAULT_START_DATE, scan_suffix_range
 from webtrail.sources.tables import (
+    RunScratch,
     new_table_path,
     newest_partition,
     read_table,
@@ -108,30 +109,24 @@ def finish_run(spark: SparkSession, target: str, run: str, window: RunWindow) ->
     write_text(spark, _record_path(target, run), json.dumps(_window_record(window, True)))
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate result to the shared work folder and read it back.
-
-    Cuts lineage and lets several consumers read a compact copy instead of
-    recomputing from the raw export; it survives the loss of executors.
-    """
-    path = new_table_path(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return read_table(spark, path)
-
-
 def sessions_from_events(
     spark: SparkSession,
     raw: DataFrame,
     clauses: list[ChannelClause],
     shard_lo: dt.date | str,
     shard_hi: dt.date | str,
-    compact: bool = True,
+    scratch: RunScratch | None = None,
 ) -> DataFrame:
-    """Session rows built from the staged shards in [shard_lo, shard_hi]."""
+    """Session rows built from the staged shards in [shard_lo, shard_hi].
+
+    With `scratch`, the compact per-event projection is written once and the
+    session aggregation's three consumers of it read that copy instead of
+    the wide raw rows.
+    """
     staged = stage_events(scan_suffix_range(raw, shard_lo, shard_hi))
     inputs = session_inputs(staged)
-    if compact:
-        inputs = materialize(spark, inputs, "session-inputs")
+    if scratch is not None:
+        inputs = scratch.materialize(inputs, "session-inputs")
     return build_sessions(inputs, clauses)
 
 
@@ -161,8 +156,9 @@ def build_session_table(
 ) -> DataFrame:
     """First run: build every session from all shards of the window and replace the table."""
     window = full_build_window(as_date(as_of), as_date(start_date))
-    sessions = sessions_from_events(spark, raw, clauses, window.shard_lo, window.shard_hi)
-    write_snapshot(sessions, target, partition_by=SESSION_PARTITION, cluster_by=SESSION_CLUSTER)
+    with RunScratch(spark) as scratch:
+        sessions = sessions_from_events(spark, raw, clauses, window.shard_lo, window.shard_hi, scratch)
+        write_snapshot(sessions, target, partition_by=SESSION_PARTITION, cluster_by=SESSION_CLUSTER)
     return read_table(spark, target).select(*SESSION_COLUMNS)
 
 
@@ -198,9 +194,10 @@ def refresh_session_table(
     days = window.days()
     if days:
         shard_lo = max(window.shard_lo, as_date(start_date))
-        sessions = sessions_from_events(spark, raw, clauses, shard_lo, window.shard_hi)
-        rebuilt = sessions.where(F.col(SESSION_PARTITION).between(F.lit(days[0]), F.lit(days[-1])))
-        replace_partitions(spark, rebuilt, target, SESSION_PARTITION, days, SESSION_CLUSTER)
+        with RunScratch(spark) as scratch:
+            sessions = sessions_from_events(spark, raw, clauses, shard_lo, window.shard_hi, scratch)
+            rebuilt = sessions.where(F.col(SESSION_PARTITION).between(F.lit(days[0]), F.lit(days[-1])))
+            replace_partitions(spark, rebuilt, target, SESSION_PARTITION, days, SESSION_CLUSTER)
     finish_run(spark, target, run, window)
     return read_table(spark, target).select(*SESSION_COLUMNS)
 

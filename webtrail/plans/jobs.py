@@ -39,7 +39,7 @@ from webtrail.sources.shards import (
     INTRADAY_TABLE,
 )
 from webtrail.schemas import CHANNEL_REPORT_COLUMNS, EVENT_COLUMNS, SESSION_COLUMNS
-from webtrail.sources.tables import new_table_path, newest_partition, read_table, write_snapshot
+from webtrail.sources.tables import RunScratch, new_table_path, newest_partition, read_table, write_snapshot
 from webtrail.streaming import intraday as live
 
 
@@ -246,9 +246,7 @@ def device_login_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of devices and login ids, over any number of hops."""
-    return identity_ops.identity_components(
-        staged(spark, data_dir), lambda df, name: build.materialize(spark, df, name)
-    )
+    return identity_ops.identity_components(staged(spark, data_dir), RunScratch(spark))
 
 
 # --- customers ---------------------------------------------------------------
@@ -445,9 +443,7 @@ def daily_devices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_viewed_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products holding at least 1% of all product views."""
-    counts = build.materialize(
-        spark, approx_ops.item_view_counts(staged(spark, data_dir)), "item-views"
-    )
+    counts = RunScratch(spark).materialize(approx_ops.item_view_counts(staged(spark, data_dir)), "item-views")
     total = counts.agg(F.sum("est_views").alias("v")).first()["v"] or 0
     return approx_ops.top_viewed_items(counts, total)
 

@@ -48,6 +48,47 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+class RunScratch:
+    """Intermediate tables one run writes under the shared work folder.
+
+    `materialize` writes a DataFrame and reads it back, which cuts lineage and
+    lets several consumers share one computation; the copy survives the loss
+    of executors. `discard` and leaving a `with` block delete only folders
+    this object created.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        path = new_table_path(self.spark, name)
+        df.write.mode("errorifexists").parquet(path)
+        self.paths.append(path)
+        return self.spark.read.parquet(path)
+
+    def discard(self, path: str) -> None:
+        if path in self.paths:
+            fs, hpath = _hadoop_path(self.spark, path)
+            fs.delete(hpath, True)
+            self.paths.remove(path)
+
+    def keep(self, path: str) -> None:
+        """Leave a folder in place when the run ends (its DataFrame is returned)."""
+        if path in self.paths:
+            self.paths.remove(path)
+
+    def close(self) -> None:
+        for path in list(self.paths):
+            self.discard(path)
+
+    def __enter__(self) -> "RunScratch":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.close()
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
