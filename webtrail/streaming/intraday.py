@@ -7,10 +7,11 @@ restarted with the same checkpoint neither loses nor repeats rows:
 * staging and de-duplication write through the file sink, whose commit log
   makes the output exactly-once;
 * the live session table, channel report and hourly revenue are maintained
-  in `foreachBatch`. Each micro-batch first stores its staged rows under a
-  folder named by the batch id (a replayed batch overwrites its own folder),
-  then recomputes only what the batch touched — the sessions it has events
-  for, the days and hours those fall in — from all stored rows, and replaces
+  in `foreachBatch`. Each micro-batch first stores the compact per-event
+  values the session measures read (not the wide raw rows) under a folder
+  named by the batch id — a replayed batch overwrites its own folder — then
+  recomputes only what the batch touched — the sessions it has events for,
+  the days and hours those fall in — from all stored values, and replaces
   those partitions. Every step is idempotent, so replaying a batch after a
   failure gives the same tables.
 """
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtrail.functions.channels import ChannelClause
-from webtrail.functions.timeutil import utc_date, utc_hour
+from webtrail.functions.timeutil import utc_date, utc_date_of_timestamp, utc_hour
 from webtrail.operators.reports import channel_daily
 from webtrail.operators.sessions import build_sessions, session_inputs
 from webtrail.operators.staging import stage_events
@@ -135,7 +136,7 @@ class IntradayUpdater:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         batch_path = f"{self.tables.events}/batch_id={batch_id}"
-        stage_events(batch).write.mode("overwrite").parquet(batch_path)
+        session_inputs(stage_events(batch)).write.mode("overwrite").parquet(batch_path)
         fresh = spark.read.parquet(batch_path)
         events = spark.read.parquet(self.tables.events).drop("batch_id")
         if self.tables.sessions:
@@ -148,7 +149,7 @@ class IntradayUpdater:
         touched = fresh.select(*SESSION_KEYS).distinct()
         same_session = [events[k].eqNullSafe(touched[k]) for k in SESSION_KEYS]
         session_events = events.join(touched, same_session, "left_semi")
-        rebuilt = build_sessions(session_inputs(session_events), self.clauses)
+        rebuilt = build_sessions(session_events, self.clauses)
         target = self.tables.sessions
         if table_exists(spark, target):
             current = read_table(spark, target)
@@ -181,16 +182,16 @@ class IntradayUpdater:
             .distinct()
         )
         affected = purchases.withColumn("_day", utc_date(F.col("event_timestamp"))).join(hours, "_day", "left_semi")
-        report = hourly_revenue(affected).withColumn("_day", F.to_date(F.col("hour")))
+        report = hourly_revenue(affected, revenue="revenue").withColumn("_day", utc_date_of_timestamp(F.col("hour")))
         _replace_partitions_from(self.spark, report, self.tables.hourly_revenue, "_day", self.scratch_root)
 
 
-def hourly_revenue(staged: DataFrame) -> DataFrame:
+def hourly_revenue(staged: DataFrame, revenue: str = "ecommerce.purchase_revenue") -> DataFrame:
     """Purchases, revenue and distinct buyers per UTC hour."""
     purchases = staged.where(F.col("event_name") == "purchase")
     return purchases.groupBy(utc_hour(F.col("event_timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("purchases"),
-        F.sum("ecommerce.purchase_revenue").alias("revenue"),
+        F.sum(revenue).alias("revenue"),
         F.count_distinct("fpc_id").alias("buyers"),
     )
 
