@@ -51,7 +51,7 @@ def utc_date_of_timestamp(ts: Column) -> Column:
 def utc_wall_time(micros: Column) -> Column:
     """Epoch microseconds as a TIMESTAMP_NTZ holding the UTC wall time."""
     seconds = (micros.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
-    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     return epoch + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
