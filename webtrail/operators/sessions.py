@@ -212,6 +212,11 @@ def _capped_list_rows(inputs: DataFrame, kinds: tuple[str, ...], limit: int) ->
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part, allowMissingColumns=True)
+    return _newest(rows, limit)
+
+
+def _newest(rows: DataFrame, limit: int) -> DataFrame:
+    """The newest `limit` rows per (session, list); ties by the other values, descending."""
     for c in ("_id", "_name", "_item", "_cat"):
         if c not in rows.columns:
             rows = rows.withColumn(c, F.lit(None).cast("string"))
@@ -298,12 +303,12 @@ def session_recent_items(inputs: DataFrame, limit: int = LIST_LIMIT) -> DataFram
     return aggregate_sessions(inputs, [], (ITEM_LIST,), limit).select(*SESSION_KEYS, ITEM_LIST)
 
 
-def build_sessions(
-    inputs: DataFrame, clauses: list[ChannelClause], limit: int = LIST_LIMIT
-) -> DataFrame:
-    """The session fact table: every measure fused into one aggregation per session."""
-    aggs = rollup_aggs() + user_acquisition_aggs() + first_touch_aggs() + conversion_aggs()
-    sessions = aggregate_sessions(inputs, aggs, ID_LISTS + (ITEM_LIST,), limit)
+# Hidden column of a mergeable session row: time of its first eligible touch.
+TOUCH_TIME = "_touch_micros"
+
+
+def _finalize(sessions: DataFrame, clauses: list[ChannelClause], keep_touch_time: bool) -> DataFrame:
+    """Session table columns from the aggregated measures."""
     rollup = dict(zip(
         ["session_start_at", "session_engaged", "session_engagement_time", "user_first_touch_at",
          "device", "os", "browser", "country", "city"],
@@ -319,13 +324,98 @@ def build_sessions(
     ))
     columns: dict[str, Column | str] = {**rollup, **acquisition, **touch}
     columns["session_date"] = utc_date(F.col("_start_micros")).alias("session_date")
-    select = []
-    for name in SESSION_COLUMNS:
-        col = columns.get(name, name)
-        select.append(col)
+    select = [columns.get(name, name) for name in SESSION_COLUMNS]
+    if keep_touch_time:
+        select.append(F.col("_first_touch.ts").alias(TOUCH_TIME))
     return sessions.select(*select)
 
 
+def build_sessions(
+    inputs: DataFrame,
+    clauses: list[ChannelClause],
+    limit: int = LIST_LIMIT,
+    keep_touch_time: bool = False,
+) -> DataFrame:
+    """The session fact table: every measure fused into one aggregation per session.
+
+    With `keep_touch_time` the rows also carry the time of the first touch,
+    which makes them mergeable with `merge_sessions`.
+    """
+    aggs = rollup_aggs() + user_acquisition_aggs() + first_touch_aggs() + conversion_aggs()
+    sessions = aggregate_sessions(inputs, aggs, ID_LISTS + (ITEM_LIST,), limit)
+    return _finalize(sessions, clauses, keep_touch_time)
+
+
+def merge_sessions(parts: DataFrame, clauses: list[ChannelClause], limit: int = LIST_LIMIT) -> DataFrame:
+    """Merge partial rows of the same sessions (built with `keep_touch_time`) into one row each.
+
+    Every measure is mergeable: minima, maxima and sums combine directly, the
+    first touch is the smallest (time, source, medium, campaign), and a
+    capped list of the union equals the cap of the two capped lists (an id
+    or entry outside either list's newest `limit` cannot be among the
+    union's newest `limit`). The result equals building the sessions from
+    all their events at once.
+    """
+    keys = SESSION_KEYS
+    id_parts = [
+        parts.select(*keys, F.lit(kind).alias("_kind"), F.explode(kind).alias("_e")).select(
+            *keys, "_kind", F.col("_e.id").alias("_id"), F.unix_micros("_e.timestamp").alias("_ts")
+        )
+        for kind in ID_LISTS
+    ]
+    ids = id_parts[0]
+    for part in id_parts[1:]:
+        ids = ids.unionByName(part)
+    ids = ids.groupBy(*keys, "_kind", "_id").agg(F.max("_ts").alias("_ts"))
+    items = parts.select(*keys, F.explode(ITEM_LIST).alias("_e")).select(
+        *keys,
+        F.lit(ITEM_LIST).alias("_kind"),
+        F.col("_e.event_timestamp").alias("_ts"),
+        F.col("_e.event_name").alias("_name"),
+        F.col("_e.item_id").alias("_item"),
+        F.col("_e.item_category").alias("_cat"),
+    )
+    lists = _newest(ids.unionByName(items, allowMissingColumns=True), limit)
+    touch = F.when(
+        F.col(TOUCH_TIME).isNotNull(),
+        F.struct(
+            F.col(TOUCH_TIME).alias("ts"),
+            F.col("session_source").alias("source"),
+            F.col("session_medium").alias("medium"),
+            F.col("session_campaign").alias("campaign"),
+        ),
+    )
+    main = parts.select(
+        *keys,
+        F.unix_micros("session_start_at").alias("_start_micros"),
+        "session_engaged",
+        "session_engagement_time",
+        F.unix_micros("user_first_touch_at").alias("_first_touch_micros"),
+        "device", "os", "browser", "country", "city",
+        "user_source", "user_medium", "user_campaign",
+        touch.alias("_touch"),
+        "newsletter_subscription", "transactions", "transaction_value",
+    )
+    merged = (
+        main.unionByName(lists, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            F.min("_start_micros").alias("_start_micros"),
+            F.max("session_engaged").alias("session_engaged"),
+            F.max("session_engagement_time").alias("session_engagement_time"),
+            F.max("_first_touch_micros").alias("_first_touch_micros"),
+            *[F.max(c).alias(c) for c in ("device", "os", "browser", "country", "city")],
+            *user_acquisition_aggs(),
+            F.min("_touch").alias("_first_touch"),
+            F.sum("newsletter_subscription").cast("long").alias("newsletter_subscription"),
+            F.sum("transactions").cast("long").alias("transactions"),
+            F.sum("transaction_value").alias("transaction_value"),
+            *_list_aggs(ID_LISTS + (ITEM_LIST,)),
+        )
+    )
+    return _finalize(merged, clauses, keep_touch_time=True)
+
+
 # --- session diagnostics ---------------------------------------------------
 
 

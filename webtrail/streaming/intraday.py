@@ -7,13 +7,14 @@ restarted with the same checkpoint neither loses nor repeats rows:
 * staging and de-duplication write through the file sink, whose commit log
   makes the output exactly-once;
 * the live session table, channel report and hourly revenue are maintained
-  in `foreachBatch`. Each micro-batch first stores the compact per-event
-  values the session measures read (not the wide raw rows) under a folder
-  named by the batch id — a replayed batch overwrites its own folder — then
-  recomputes only what the batch touched — the sessions it has events for,
-  the days and hours those fall in — from all stored values, and replaces
-  those partitions. Every step is idempotent, so replaying a batch after a
-  failure gives the same tables.
+  in `foreachBatch`. A micro-batch builds partial session rows from its own
+  events and merges them into the live rows of the same sessions (every
+  session measure is mergeable), so a batch reads only the sessions it
+  touches, never the earlier events. Each live row records the last batch
+  merged into it, which makes a replayed batch exact. The days whose
+  sessions changed are then recomputed in the channel report; hourly revenue
+  (distinct buyers do not merge) is recomputed for the touched days from the
+  stored purchase events, a small fraction of all events.
 """
 
 from __future__ import annotations
@@ -27,11 +28,14 @@ from pyspark.sql import functions as F
 from webtrail.functions.channels import ChannelClause
 from webtrail.functions.timeutil import utc_date, utc_date_of_timestamp, utc_hour
 from webtrail.operators.reports import channel_daily
-from webtrail.operators.sessions import build_sessions, session_inputs
+from webtrail.operators.sessions import build_sessions, merge_sessions, session_inputs
 from webtrail.operators.staging import stage_events
 from webtrail.schemas import CHANNEL_REPORT_COLUMNS, EVENT_COLUMNS, EVENT_SCHEMA, SESSION_COLUMNS, SESSION_KEYS
 from webtrail.sources.tables import _hadoop_path, new_table_path, read_table, table_exists
 
+# Column of a live session row: the last micro-batch merged into it.
+LAST_BATCH = "_last_batch"
+
 # Longest lateness of a row behind the newest event time seen by the stream;
 # bounds the de-duplication state. The export lands rows at most two days late.
 DEDUP_DELAY = "3 days"
@@ -134,36 +138,45 @@ class IntradayUpdater:
         self.scratch_root = scratch_root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        batch_path = f"{self.tables.events}/batch_id={batch_id}"
-        session_inputs(stage_events(batch)).write.mode("overwrite").parquet(batch_path)
-        fresh = spark.read.parquet(batch_path)
-        events = spark.read.parquet(self.tables.events).drop("batch_id")
+        inputs = session_inputs(stage_events(batch))
         if self.tables.sessions:
-            self._update_sessions(events, fresh)
+            self._update_sessions(inputs, batch_id)
         if self.tables.hourly_revenue:
-            self._update_hourly_revenue(events, fresh)
+            self._update_hourly_revenue(inputs, batch_id)
+
+    def _stored(self, df: DataFrame, kind: str, batch_id: int) -> DataFrame:
+        """Write a batch's values under its batch id (a replay overwrites them) and read them back."""
+        path = f"{self.tables.events}/{kind}/batch_id={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def _update_sessions(self, inputs: DataFrame, batch_id: int) -> None:
+        """Merge the batch's partial sessions into the live rows of the same sessions.
 
-    def _update_sessions(self, events: DataFrame, fresh: DataFrame) -> None:
+        Each live row records the last batch merged into it, so a replayed
+        batch skips the rows that already hold it and the merge is exact.
+        """
         spark = self.spark
-        touched = fresh.select(*SESSION_KEYS).distinct()
-        same_session = [events[k].eqNullSafe(touched[k]) for k in SESSION_KEYS]
-        session_events = events.join(touched, same_session, "left_semi")
-        rebuilt = build_sessions(session_events, self.clauses)
+        partial = self._stored(build_sessions(inputs, self.clauses, keep_touch_time=True), "sessions", batch_id)
+        touched = partial.select(*SESSION_KEYS)
         target = self.tables.sessions
         if table_exists(spark, target):
             current = read_table(spark, target)
-            moved = current.join(touched, [current[k].eqNullSafe(touched[k]) for k in SESSION_KEYS], "left_semi")
-            days = _dates(rebuilt.select("session_date").unionByName(moved.select("session_date")))
-            kept = (
-                current.where(F.col("session_date").isin(days))
-                .join(touched, [current[k].eqNullSafe(touched[k]) for k in SESSION_KEYS], "left_anti")
+            old = current.join(touched, _same_session(current, touched), "left_semi")
+            applied = old.where(F.col(LAST_BATCH) >= batch_id)
+            pending = old.where(F.col(LAST_BATCH) < batch_id).drop(LAST_BATCH)
+            fresh = partial.join(applied, _same_session(partial, applied), "left_anti")
+            merged = merge_sessions(pending.unionByName(fresh), self.clauses)
+            rows = merged.withColumn(LAST_BATCH, F.lit(batch_id)).unionByName(applied)
+            days = _dates(old.select("session_date").unionByName(rows.select("session_date")))
+            kept = current.where(F.col("session_date").isin(days)).join(
+                touched, _same_session(current, touched), "left_anti"
             )
-            merged = kept.select(*SESSION_COLUMNS).unionByName(rebuilt.select(*SESSION_COLUMNS))
+            rows = kept.unionByName(rows)
         else:
-            merged = rebuilt.select(*SESSION_COLUMNS)
-            days = _dates(rebuilt.select("session_date"))
-        _replace_partitions_from(spark, merged, target, "session_date", self.scratch_root)
+            rows = merge_sessions(partial, self.clauses).withColumn(LAST_BATCH, F.lit(batch_id))
+            days = _dates(partial.select("session_date"))
+        _replace_partitions_from(spark, rows, target, "session_date", self.scratch_root)
         if self.tables.channel_report:
             self._update_channel_report(days)
 
@@ -174,18 +187,31 @@ class IntradayUpdater:
         report = channel_daily(affected)
         _replace_partitions_from(spark, report, self.tables.channel_report, "date", self.scratch_root)
 
-    def _update_hourly_revenue(self, events: DataFrame, fresh: DataFrame) -> None:
-        purchases = events.where(F.col("event_name") == "purchase")
-        hours = (
-            fresh.where(F.col("event_name") == "purchase")
-            .select(utc_date(F.col("event_timestamp")).alias("_day"))
-            .distinct()
+    def _update_hourly_revenue(self, inputs: DataFrame, batch_id: int) -> None:
+        """Recompute the days the batch's purchases fall in from all stored purchases.
+
+        Only purchase events are stored, with the three values the report reads.
+        """
+        fresh = self._stored(
+            inputs.where(F.col("event_name") == "purchase").select(
+                "event_name", "event_timestamp", "fpc_id", "revenue"
+            ),
+            "purchases",
+            batch_id,
+        )
+        days = fresh.select(utc_date(F.col("event_timestamp")).alias("_day")).distinct()
+        purchases = self.spark.read.parquet(f"{self.tables.events}/purchases").drop("batch_id")
+        affected = purchases.withColumn("_day", utc_date(F.col("event_timestamp"))).join(days, "_day", "left_semi")
+        report = hourly_revenue(affected, revenue="revenue").withColumn(
+            "_day", utc_date_of_timestamp(F.col("hour"))
         )
-        affected = purchases.withColumn("_day", utc_date(F.col("event_timestamp"))).join(hours, "_day", "left_semi")
-        report = hourly_revenue(affected, revenue="revenue").withColumn("_day", utc_date_of_timestamp(F.col("hour")))
         _replace_partitions_from(self.spark, report, self.tables.hourly_revenue, "_day", self.scratch_root)
 
 
+def _same_session(left: DataFrame, right: DataFrame) -> list:
+    return [left[k].eqNullSafe(right[k]) for k in SESSION_KEYS]
+
+
 def hourly_revenue(staged: DataFrame, revenue: str = "ecommerce.purchase_revenue") -> DataFrame:
     """Purchases, revenue and distinct buyers per UTC hour."""
     purchases = staged.where(F.col("event_name") == "purchase")
