@@ -7,9 +7,10 @@ aggregation; exact distinct counts are planned by Spark as a grouping on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from webtrail.functions.params import STRING_SLOT, param
 from webtrail.functions.timeutil import iso_week_monday, utc_date, utc_date_of_timestamp, utc_timestamp
 from webtrail.schemas import CHANNEL_REPORT_COLUMNS, CHANNEL_REPORT_KEYS
 
@@ -167,3 +168,38 @@ def purchase_transactions(staged: DataFrame) -> DataFrame:
         F.max("ecommerce.purchase_revenue").alias("revenue"),
         F.count_distinct("session_id").alias("sessions"),
     )
+
+
+def landing_page(page_location: Column) -> Column:
+    """The page address without its query string or fragment (all text before the first '?' or '#')."""
+    return F.get(F.split(page_location, "[?#]", 2), 0)
+
+
+def landing_page_performance(staged: DataFrame) -> DataFrame:
+    """Per session day and landing page: sessions, engaged sessions, purchases and revenue.
+
+    A session's landing page is the address of its earliest page view (ties
+    by the smaller address); sessions without a page view have a NULL
+    landing page. Engagement, purchases and revenue follow the session table.
+    """
+    name = F.col("event_name")
+    page = landing_page(param("page_location", STRING_SLOT))
+    engaged = F.coalesce(param("session_engaged", STRING_SLOT).try_cast("long"), F.lit(0))
+    first_view = F.min(F.when(name == "page_view", F.struct(F.col("event_timestamp"), page.alias("page"))))
+    per_session = staged.groupBy("fpc_id", "session_id").agg(
+        F.min("event_timestamp").alias("_start"),
+        first_view["page"].alias("landing_page"),
+        F.max(engaged).alias("_engaged"),
+        F.count_if(name == "purchase").alias("_purchases"),
+        F.sum("ecommerce.purchase_revenue").alias("_revenue"),
+    )
+    return (
+        per_session.withColumn("date", utc_date(F.col("_start")))
+        .groupBy("date", "landing_page")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count_if(F.col("_engaged") == 1).alias("engaged_sessions"),
+            F.sum("_purchases").cast("long").alias("transactions"),
+            F.sum("_revenue").alias("total_transaction_value"),
+        )
+    )

@@ -182,6 +182,11 @@ def item_interactions_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.item_interactions_daily(staged(spark, data_dir))
 
 
+def landing_page_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, engagement and revenue per day and landing page."""
+    return reports.landing_page_performance(staged(spark, data_dir))
+
+
 def purchase_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.purchase_transactions(staged(spark, data_dir))
 

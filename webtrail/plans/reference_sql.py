@@ -332,6 +332,24 @@ SELECT date, item.item_id AS item_id,
        count(DISTINCT session_id) AS sessions
 FROM elems GROUP BY 1, 2"""
 
+LANDING_PAGE_PERFORMANCE_SQL = f"""WITH {STAGED_CTE},
+per_session AS (
+  SELECT fpc_id, session_id,
+         CAST(make_timestamp(min(event_timestamp)) AS DATE) AS date,
+         arg_min(regexp_split_to_array({_param('page_location')}, '[?#]')[1],
+                 (event_timestamp, regexp_split_to_array({_param('page_location')}, '[?#]')[1]))
+           FILTER (WHERE event_name = 'page_view') AS landing_page,
+         max(coalesce({_whole_number(_param('session_engaged'))}, 0)) AS engaged,
+         count(*) FILTER (WHERE event_name = 'purchase') AS purchases,
+         sum(ecommerce.purchase_revenue) AS revenue
+  FROM staged GROUP BY fpc_id, session_id
+)
+SELECT date, landing_page, count(*) AS sessions,
+       count(*) FILTER (WHERE engaged = 1) AS engaged_sessions,
+       CAST(sum(purchases) AS BIGINT) AS transactions,
+       sum(revenue) AS total_transaction_value
+FROM per_session GROUP BY 1, 2"""
+
 PURCHASE_TRANSACTIONS_SQL = f"""WITH {STAGED_CTE}
 SELECT ecommerce.transaction_id AS transaction_id,
        make_timestamp(min(event_timestamp)) AS purchased_at,
