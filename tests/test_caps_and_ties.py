@@ -3,7 +3,6 @@ the three-customers-per-device limit, on made-up rows that reach them."""
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from events import event, frame
 from webtrail.functions.idlists import most_frequent

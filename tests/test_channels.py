@@ -1,7 +1,6 @@
 """Channel classification from the rule table: every outcome, NULLs, line breaks, exact matching."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from webtrail.functions.channels import ChannelClause, channel_expression, load_channel_rules
 from webtrail.sources.shards import read_channel_rules

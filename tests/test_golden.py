@@ -4,7 +4,6 @@ customer profile and the daily channel report (all rows are made up)."""
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from events import event, frame, micros
 from webtrail.functions.channels import load_channel_rules

@@ -30,7 +30,6 @@ from webtrail.schemas import CHANNEL_REPORT_COLUMNS, SESSION_COLUMNS
 from webtrail.sources.shards import DEFAULT_START_DATE, scan_suffix_range
 from webtrail.sources.tables import (
     RunScratch,
-    new_table_path,
     newest_partition,
     read_table,
     read_text,

@@ -30,7 +30,7 @@ from webtrail.functions.timeutil import utc_date, utc_date_of_timestamp, utc_hou
 from webtrail.operators.reports import channel_daily
 from webtrail.operators.sessions import build_sessions, merge_sessions, session_inputs
 from webtrail.operators.staging import stage_events
-from webtrail.schemas import CHANNEL_REPORT_COLUMNS, EVENT_COLUMNS, EVENT_SCHEMA, SESSION_COLUMNS, SESSION_KEYS
+from webtrail.schemas import EVENT_COLUMNS, EVENT_SCHEMA, SESSION_KEYS
 from webtrail.sources.tables import _hadoop_path, new_table_path, read_table, table_exists
 
 # Column of a live session row: the last micro-batch merged into it.
