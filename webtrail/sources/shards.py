@@ -1,11 +1,13 @@
 """Reading the daily and intraday event export.
 
 The export arrives as shards, one per property day (`yyyyMMdd`) plus intraday
-shards (`intraday_yyyyMMdd`) for the open day. Shards may be stored either as
-Parquet with a `table_suffix` column, or as folders partitioned by
-`table_suffix=...`; the declared schema types the suffix as a string in both
-cases, so a numeric-looking suffix is never read as an integer and a filter on
-it prunes partitions or row groups at the scan.
+shards (`intraday_yyyyMMdd`) for the open day. Shards may be stored as Parquet
+with a `table_suffix` column, as folders partitioned by `table_suffix=...`,
+or as one folder per shard table named `events_<suffix>` (the suffix then
+comes from each file's path). The declared schema types the suffix as a
+string, so a numeric-looking suffix is never read as an integer, and a filter
+on it prunes partitions or row groups at the scan (folder-named shards are
+best selected by listing the wanted folders as paths).
 """
 
 from __future__ import annotations
@@ -31,10 +33,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_shards(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
-    """Read export shards with the declared event schema, in export column order."""
+# Shard table folder name: `events_` followed by the suffix.
+SHARD_FOLDER_PATTERN = r"events_((?:intraday_)?[0-9]{8})/"
+
+
+def read_shards(
+    spark: SparkSession, paths: str | Iterable[str], suffix_from_path: bool = False
+) -> DataFrame:
+    """Read export shards with the declared event schema, in export column order.
+
+    With `suffix_from_path`, files without a `table_suffix` value take it from
+    the `events_<suffix>` folder they sit in.
+    """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.schema(EVENT_SCHEMA).parquet(*paths).select(*EVENT_COLUMNS)
+    df = spark.read.schema(EVENT_SCHEMA).parquet(*paths)
+    if suffix_from_path:
+        from_path = F.regexp_extract(F.col("_metadata.file_path"), SHARD_FOLDER_PATTERN, 1)
+        df = df.withColumn(
+            "table_suffix",
+            F.coalesce(F.col("table_suffix"), F.when(from_path != "", from_path)),
+        )
+    return df.select(*EVENT_COLUMNS)
 
 
 def read_export(spark: SparkSession, data_dir: str, intraday: bool = True) -> DataFrame:
