@@ -1,6 +1,6 @@
 """Assertions count seeded faults and return the offending rows."""
 
-from webtrail.operators.quality import Assertion, assertion_report, failures
+from webtrail.operators.quality import Assertion, assertion_report, failures, offending_rows
 
 
 def test_seeded_faults(spark):
@@ -15,3 +15,14 @@ def test_seeded_faults(spark):
                       ("n", "unique"): (0, "pass")}
     offending = sorted(r.customer_id for r in failures(df, checks[1]).collect())
     assert offending == ["a", "c"]
+
+
+def test_offending_rows_of_failing_assertions(spark):
+    df = spark.createDataFrame([("a",), ("a",), (None,), ("b",)], "customer_id string")
+    checks = [Assertion("t", "customer_id", "not_null"), Assertion("t", "customer_id", "unique")]
+    rows = offending_rows({"t": df}, checks)
+    assert set(rows) == set(checks)
+    assert rows[checks[0]].count() == 1
+    assert [r.customer_id for r in rows[checks[1]].collect()] == ["a"]
+    clean = spark.createDataFrame([("a",), ("b",)], "customer_id string")
+    assert offending_rows({"t": clean}, checks) == {}

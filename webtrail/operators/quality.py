@@ -62,6 +62,26 @@ def assertion_report(tables: dict[str, DataFrame], assertions: list[Assertion])
     )
 
 
+def offending_rows(
+    tables: dict[str, DataFrame], assertions: list[Assertion], report: DataFrame | None = None
+) -> dict[Assertion, DataFrame]:
+    """Offending rows of every failing assertion, keyed by assertion.
+
+    The summary (one small row per assertion) is fetched to decide which
+    assertions failed; the offending rows stay DataFrames.
+    """
+    report = assertion_report(tables, assertions) if report is None else report
+    failed = {
+        (r.table_name, r.column_name, r.test)
+        for r in report.where(F.col("status") == "fail").collect()
+    }
+    return {
+        a: failures(tables[a.table_name], a)
+        for a in assertions
+        if (a.table_name, a.column_name, a.test) in failed
+    }
+
+
 # Assertions on the four output tables: customer ids of both customer tables
 # are unique and present, sessions have a device and a unique present id, and
 # every report row has a date.

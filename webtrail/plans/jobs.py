@@ -425,7 +425,11 @@ def output_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def data_quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The not-NULL and uniqueness assertions on the four output tables."""
+    """The not-NULL and uniqueness assertions on the four output tables.
+
+    One summary row per assertion; `operators.quality.offending_rows` gives the
+    offending rows of each failing one.
+    """
     return quality_ops.assertion_report(
         output_tables(spark, data_dir), quality_ops.OUTPUT_TABLE_ASSERTIONS
     )
