@@ -121,3 +121,31 @@ def test_channel_report_incremental_equals_full_build(spark, inputs):
     report = build.refresh_channel_report(spark, refreshed, report_path)
     full = build.build_channel_report(spark, refreshed, new_table_path(spark, "report"))
     assert rows(report) == rows(full)
+
+
+def test_channel_report_rerun_after_stop_covers_the_stopped_days(spark, inputs):
+    raw, clauses = inputs
+    sessions_path = new_table_path(spark, "sessions")
+    sessions = build.build_session_table(spark, raw, clauses, sessions_path, SETUP)
+    report_path = new_table_path(spark, "report")
+    build.build_channel_report(spark, sessions, report_path)
+    refreshed = build.refresh_session_table(spark, raw, clauses, sessions_path, RUN)
+    real = build.replace_partitions
+
+    class Stop(Exception):
+        pass
+
+    def write_newest_day_then_stop(spark_, df, path, column, days=None, cluster_by=None):
+        part = sorted(days)[-1:]
+        real(spark_, df.where(F.col(column).isin(part)), path, column, part, cluster_by)
+        raise Stop()
+
+    build.replace_partitions = write_newest_day_then_stop
+    try:
+        with pytest.raises(Stop):
+            build.refresh_channel_report(spark, refreshed, report_path)
+    finally:
+        build.replace_partitions = real
+    report = rows(build.refresh_channel_report(spark, refreshed, report_path))
+    full = rows(build.build_channel_report(spark, refreshed, new_table_path(spark, "report")))
+    assert report == full

@@ -235,20 +235,36 @@ def refresh_channel_report(
     A daily run recomputes every day from the day before the report's newest
     partition onward; a backfill recomputes one day. Only those partitions are
     replaced. The session table's partition column makes the day filter a
-    partition filter.
+    partition filter. The days of a run are recorded before writing; a run
+    that finds an unfinished record widens its days to cover it, so a rerun
+    after a stop part-way refreshes everything the stopped run meant to.
     """
+    run = "report-run"
+    pending = recorded_window(spark, target, run)
+    if pending is not None and _finished(spark, target, run):
+        pending = None
     if backfill_day is not None:
         lo = hi = as_date(backfill_day)
-        rows = sessions.where(F.col(SESSION_PARTITION) == F.lit(lo))
     else:
         hwm = newest_partition(spark, target, REPORT_PARTITION)
-        if hwm is None:
+        if hwm is None and pending is None:
             return build_channel_report(spark, sessions, target)
-        lo = hwm - dt.timedelta(days=lookback_days)
-        rows = sessions.where(F.col(SESSION_PARTITION) >= F.lit(lo))
-        newest = rows.agg(F.max(SESSION_PARTITION).alias("m")).first()["m"]
-        hi = max(as_date(newest), hwm) if newest is not None else hwm
+        lo = (hwm or pending.lo) - dt.timedelta(days=lookback_days)
+        newest = sessions.where(F.col(SESSION_PARTITION) >= F.lit(lo)).agg(
+            F.max(SESSION_PARTITION).alias("m")
+        ).first()["m"]
+        hi = max(as_date(newest), hwm or lo) if newest is not None else (hwm or lo)
+    if pending is not None:
+        lo, hi = min(lo, pending.lo), max(hi, pending.hi)
+    window = RunWindow(lo, hi, lo, hi)
+    record_window(spark, target, run, window)
+    rows = sessions.where(F.col(SESSION_PARTITION).between(F.lit(lo), F.lit(hi)))
     report = channel_daily(rows).where(F.col(REPORT_PARTITION).between(F.lit(lo), F.lit(hi)))
-    days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
-    replace_partitions(spark, report, target, REPORT_PARTITION, days, REPORT_CLUSTER)
+    replace_partitions(spark, report, target, REPORT_PARTITION, window.days(), REPORT_CLUSTER)
+    finish_run(spark, target, run, window)
     return read_table(spark, target).select(*CHANNEL_REPORT_COLUMNS)
+
+
+def _finished(spark: SparkSession, target: str, run: str) -> bool:
+    text = read_text(spark, _record_path(target, run))
+    return bool(text) and bool(json.loads(text).get("finished"))
