@@ -149,3 +149,17 @@ def test_channel_report_rerun_after_stop_covers_the_stopped_days(spark, inputs):
     report = rows(build.refresh_channel_report(spark, refreshed, report_path))
     full = rows(build.build_channel_report(spark, refreshed, new_table_path(spark, "report")))
     assert report == full
+
+
+def test_channel_report_backfill_equals_full_build(spark, inputs):
+    raw, clauses = inputs
+    day = dt.date(2024, 1, 20)
+    sessions_path = new_table_path(spark, "sessions")
+    sessions = build.build_session_table(spark, raw, clauses, sessions_path, RUN)
+    report_path = new_table_path(spark, "report")
+    before = rows(build.build_channel_report(spark, sessions, report_path))
+    backfilled = build.refresh_session_table(spark, raw, clauses, sessions_path, RUN, backfill_day=day)
+    report = rows(build.refresh_channel_report(spark, backfilled, report_path, backfill_day=day))
+    full = rows(build.build_channel_report(spark, backfilled, new_table_path(spark, "report")))
+    assert report == full
+    assert [r for r in report if r[0] != day] == [r for r in before if r[0] != day]
