@@ -44,3 +44,16 @@ def test_replayed_batch_changes_nothing(spark, odd_dir):
     assert rows(spark.read.parquet(tables.sessions)) == once
     expected = build_sessions(session_inputs(stage_events(intraday)), clauses)
     assert once == rows(expected)
+
+
+def test_session_moving_to_an_earlier_day_leaves_no_stale_copy(spark, small_dir):
+    """A late event moves a session's start across midnight; its old day ends empty."""
+    from events import event, frame
+
+    clauses = jobs.rules(spark, small_dir)
+    tables = live.LiveTables(events=new_table_path(spark, "events"), sessions=new_table_path(spark, "sessions"))
+    update = live.IntradayUpdater(spark, tables, clauses, new_table_path(spark, "scratch"))
+    update(frame(spark, [event("2024-02-05 00:10", "page_view", device="k1", session=7)]), 0)
+    update(frame(spark, [event("2024-02-04 23:50", "page_view", device="k1", session=7)]), 1)
+    got = [(r.session_id, r.session_date.isoformat()) for r in spark.read.parquet(tables.sessions).collect()]
+    assert got == [("k1.7", "2024-02-04")]

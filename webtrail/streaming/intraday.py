@@ -102,12 +102,14 @@ class LiveTables:
 
 
 def _replace_partitions_from(spark: SparkSession, rows: DataFrame, target: str, column: str,
-                             scratch_root: str) -> None:
-    """Replace the partitions present in `rows`, which may be computed from `target` itself.
-
-    Spark cannot overwrite a folder it is reading in the same job, so the new
-    partitions are written to a scratch folder of this run first and copied
-    over from there with a dynamic partition overwrite.
+                             scratch_root: str, days: list | None = None) -> None:
+    """Replace the day partitions in `days` (or those present in `rows`) with `rows`.
+
+    `rows` may be computed from `target` itself. Spark cannot overwrite a
+    folder it is reading in the same job, so the new partitions are written
+    to a scratch folder of this run first and copied over from there with a
+    dynamic partition overwrite. A listed day without rows is overwritten
+    with an empty partition, so it does not keep stale rows.
     """
     scratch = f"{scratch_root}/merge-{uuid.uuid4().hex[:12]}"
     rows.write.mode("errorifexists").partitionBy(column).parquet(scratch)
@@ -118,6 +120,14 @@ def _replace_partitions_from(spark: SparkSession, rows: DataFrame, target: str,
         .partitionBy(column)
         .parquet(target)
     )
+    if days:
+        written = _dates(staged.select(column))
+        fs, _ = _hadoop_path(spark, target)
+        for day in sorted(set(days) - set(written)):
+            folder = f"{target.rstrip('/')}/{column}={day.isoformat()}"
+            _, hfolder = _hadoop_path(spark, folder)
+            if fs.exists(hfolder):
+                spark.createDataFrame([], rows.drop(column).schema).write.mode("overwrite").parquet(folder)
     fs, hpath = _hadoop_path(spark, scratch)
     fs.delete(hpath, True)
 
@@ -175,7 +185,7 @@ class IntradayUpdater:
         else:
             rows = merge_sessions(partial, self.clauses).withColumn(LAST_BATCH, F.lit(batch_id))
             days = _dates(partial.select("session_date"))
-        _replace_partitions_from(spark, rows, target, "session_date", self.scratch_root)
+        _replace_partitions_from(spark, rows, target, "session_date", self.scratch_root, days)
         if self.tables.channel_report:
             self._update_channel_report(days)
 
@@ -184,7 +194,7 @@ class IntradayUpdater:
         sessions = read_table(spark, self.tables.sessions)
         affected = sessions.where(F.col("session_date").isin(days))
         report = channel_daily(affected)
-        _replace_partitions_from(spark, report, self.tables.channel_report, "date", self.scratch_root)
+        _replace_partitions_from(spark, report, self.tables.channel_report, "date", self.scratch_root, days)
 
     def _update_hourly_revenue(self, inputs: DataFrame, batch_id: int) -> None:
         """Recompute the days the batch's purchases fall in from all stored purchases.
