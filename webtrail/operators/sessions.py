@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webtrail.functions.channels import ChannelClause, channel_expression
+from webtrail.functions.idlists import non_empty
 from webtrail.functions.params import INT_SLOT, STRING_SLOT, param
 from webtrail.functions.timeutil import utc_date, utc_timestamp
 from webtrail.schemas import SESSION_COLUMNS, SESSION_KEYS
@@ -234,11 +235,6 @@ def _newest(rows: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def non_empty(array: Column) -> Column:
-    """NULL instead of an empty array."""
-    return F.when(F.size(array) > 0, array)
-
-
 def _list_aggs(kinds: tuple[str, ...]) -> list[Column]:
     aggs = []
     for kind in kinds:
