@@ -53,6 +53,28 @@ def test_backfill_replaces_one_day(spark, inputs):
     assert rows(after) == sorted([r for r in before if r[-1] != day] + rebuilt, key=repr)
 
 
+def test_backfill_replaces_a_range_of_days(spark, inputs):
+    raw, clauses = inputs
+    lo, hi = dt.date(2024, 1, 18), dt.date(2024, 1, 21)
+    target = new_table_path(spark, "sessions")
+    before = rows(build.build_session_table(spark, raw, clauses, target, RUN))
+    after = rows(build.refresh_session_table(spark, raw, clauses, target, RUN, backfill_day=lo, backfill_until=hi))
+    rebuilt = rows(sessions_from(spark, inputs, lo - dt.timedelta(days=2), hi + dt.timedelta(days=2), lo, hi))
+    assert rebuilt
+    assert after == sorted([r for r in before if not lo <= r[-1] <= hi] + rebuilt, key=repr)
+    again = build.refresh_session_table(spark, raw, clauses, target, RUN, backfill_day=lo, backfill_until=hi)
+    assert rows(again) == after
+
+
+def test_backfill_range_must_not_end_before_it_starts(spark, inputs):
+    raw, clauses = inputs
+    target = new_table_path(spark, "sessions")
+    with pytest.raises(ValueError):
+        build.refresh_session_table(
+            spark, raw, clauses, target, RUN, backfill_day=dt.date(2024, 1, 21), backfill_until=dt.date(2024, 1, 18)
+        )
+
+
 def test_restart_after_stop_equals_one_run(spark, inputs):
     raw, clauses = inputs
     one = new_table_path(spark, "sessions")
@@ -163,3 +185,21 @@ def test_channel_report_backfill_equals_full_build(spark, inputs):
     full = rows(build.build_channel_report(spark, backfilled, new_table_path(spark, "report")))
     assert report == full
     assert [r for r in report if r[0] != day] == [r for r in before if r[0] != day]
+
+
+def test_channel_report_range_backfill_equals_full_build(spark, inputs):
+    raw, clauses = inputs
+    lo, hi = dt.date(2024, 1, 18), dt.date(2024, 1, 21)
+    sessions_path = new_table_path(spark, "sessions")
+    sessions = build.build_session_table(spark, raw, clauses, sessions_path, RUN)
+    report_path = new_table_path(spark, "report")
+    before = rows(build.build_channel_report(spark, sessions, report_path))
+    backfilled = build.refresh_session_table(
+        spark, raw, clauses, sessions_path, RUN, backfill_day=lo, backfill_until=hi
+    )
+    report = rows(
+        build.refresh_channel_report(spark, backfilled, report_path, backfill_day=lo, backfill_until=hi)
+    )
+    full = rows(build.build_channel_report(spark, backfilled, new_table_path(spark, "report")))
+    assert report == full
+    assert [r for r in report if not lo <= r[0] <= hi] == [r for r in before if not lo <= r[0] <= hi]

@@ -140,9 +140,13 @@ def incremental_window(hwm: dt.date, as_of: dt.date, pad: int = SHARD_PAD_DAYS)
     return RunWindow(hwm, hi, hwm - dt.timedelta(days=pad), hi)
 
 
-def backfill_window(day: dt.date, pad: int = SHARD_PAD_DAYS) -> RunWindow:
-    """Backfill of one session day: shards from `pad` days before to `pad` days after."""
-    return RunWindow(day, day, day - dt.timedelta(days=pad), day + dt.timedelta(days=pad))
+def backfill_window(day: dt.date, pad: int = SHARD_PAD_DAYS, last_day: dt.date | None = None) -> RunWindow:
+    """Backfill of session days `day` through `last_day` (default: `day` alone):
+    shards from `pad` days before the first to `pad` days after the last."""
+    last = last_day or day
+    if last < day:
+        raise ValueError(f"backfill range ends ({last}) before it starts ({day})")
+    return RunWindow(day, last, day - dt.timedelta(days=pad), last + dt.timedelta(days=pad))
 
 
 def build_session_table(
@@ -170,17 +174,23 @@ def refresh_session_table(
     backfill_day: dt.date | str | None = None,
     start_date: dt.date | str = DEFAULT_START_DATE,
     pad: int = SHARD_PAD_DAYS,
+    backfill_until: dt.date | str | None = None,
 ) -> DataFrame:
     """Daily run or backfill of the session table; a missing target means a full build.
 
-    A backfill day takes priority over the incremental window. Rerunning with
+    A backfill rebuilds `backfill_day`, or the days from `backfill_day` through
+    `backfill_until` in one run (several late shards at once), and takes
+    priority over the incremental window. Rerunning with
     the same arguments gives the same table, which is also the recovery after
     a run that stopped part-way.
     """
     as_of = as_date(as_of)
     if backfill_day is not None:
-        window = backfill_window(as_date(backfill_day), pad)
+        until = as_date(backfill_until) if backfill_until is not None else None
+        window = backfill_window(as_date(backfill_day), pad, until)
         run = f"sessions-backfill-{window.lo.isoformat()}"
+        if window.hi != window.lo:
+            run += f"-{window.hi.isoformat()}"
     else:
         run = f"sessions-daily-{as_of.isoformat()}"
         window = recorded_window(spark, target, run)
@@ -229,11 +239,13 @@ def refresh_channel_report(
     target: str,
     backfill_day: dt.date | str | None = None,
     lookback_days: int = 1,
+    backfill_until: dt.date | str | None = None,
 ) -> DataFrame:
     """Daily run or backfill of the channel report from the session table.
 
     A daily run recomputes every day from the day before the report's newest
-    partition onward; a backfill recomputes one day. Only those partitions are
+    partition onward; a backfill recomputes `backfill_day`, or the days from it
+    through `backfill_until`. Only those partitions are
     replaced. The session table's partition column makes the day filter a
     partition filter. The days of a run are recorded before writing; a run
     that finds an unfinished record widens its days to cover it, so a rerun
@@ -244,7 +256,10 @@ def refresh_channel_report(
     if pending is not None and _finished(spark, target, run):
         pending = None
     if backfill_day is not None:
-        lo = hi = as_date(backfill_day)
+        lo = as_date(backfill_day)
+        hi = as_date(backfill_until) if backfill_until is not None else lo
+        if hi < lo:
+            raise ValueError(f"backfill range ends ({hi}) before it starts ({lo})")
     else:
         hwm = newest_partition(spark, target, REPORT_PARTITION)
         if hwm is None and pending is None:
