@@ -201,13 +201,15 @@ def identity_table(spark: SparkSession, sessions: DataFrame) -> DataFrame:
     return read_table(spark, target)
 
 
-def _identity(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    sessions = session_table(spark, data_dir)
+def _identity(
+    spark: SparkSession, data_dir: str, as_of: str | dt.date | None = None
+) -> tuple[DataFrame, DataFrame]:
+    sessions = session_table(spark, data_dir, as_of)
     return sessions, identity_table(spark, sessions)
 
 
-def _stitched(spark: SparkSession, data_dir: str) -> DataFrame:
-    sessions, identity = _identity(spark, data_dir)
+def _stitched(spark: SparkSession, data_dir: str, as_of: str | dt.date | None = None) -> DataFrame:
+    sessions, identity = _identity(spark, data_dir, as_of)
     owners = identity_ops.device_owner(identity_ops.identity_edges(identity))
     return identity_ops.stitch_sessions(sessions, owners)
 
@@ -308,10 +310,10 @@ def customer_item_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.join(rankings, "customer_id", "left").fillna("", subset=columns)
 
 
-def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    as_of = resolve_as_of(spark, data_dir, None)
+def profile_table(spark: SparkSession, data_dir: str, as_of: str | dt.date | None = None) -> DataFrame:
+    as_of = resolve_as_of(spark, data_dir, as_of)
     target = new_table_path(spark, "customer-profile")
-    write_snapshot(customer_ops.customer_profile(_stitched(spark, data_dir), as_of), target)
+    write_snapshot(customer_ops.customer_profile(_stitched(spark, data_dir, as_of), as_of), target)
     return read_table(spark, target)
 
 
@@ -320,6 +322,16 @@ def customer_profile_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_table(spark, data_dir)
 
 
+def customer_profile_as_of(spark: SparkSession, data_dir: str, as_of: str | dt.date) -> DataFrame:
+    """The customer profile as a run on the past day `as_of` built it.
+
+    Sessions, identity graph and device owners come from the shards up to
+    that day only, and recency and activity bands are measured against it,
+    so a past profile can be rebuilt and audited against a known clock.
+    """
+    return profile_table(spark, data_dir, as_of)
+
+
 def customer_channel_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_ops.customer_channel_paths(_stitched(spark, data_dir))
 
