@@ -243,7 +243,7 @@ def connected_components(
     for _ in range(max_rounds):
         previous = current
         current = scratch.materialize(_small_star(_large_star(current)), "components-edges")
-        scratch.discard(_folder(previous))
+        scratch.discard(previous)
         row = current.agg(
             F.count(F.lit(1)).alias("n"),
             F.bit_xor(F.xxhash64("u", "v")).alias("h"),
@@ -261,12 +261,6 @@ def connected_components(
     return labels
 
 
-def _folder(df: DataFrame) -> str:
-    """Folder a materialized table was read from."""
-    first = df.inputFiles()[0]
-    return first.rsplit("/", 1)[0]
-
-
 def identity_components(staged: DataFrame, scratch: RunScratch) -> DataFrame:
     """Devices and login ids joined by shared events, resolved over any number of hops.
 

@@ -60,14 +60,20 @@ class RunScratch:
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.paths: list[str] = []
+        # The tables themselves are kept, so that their ids stay theirs.
+        self.folders: dict[int, tuple[DataFrame, str]] = {}
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         path = new_table_path(self.spark, name)
         df.write.mode("errorifexists").parquet(path)
         self.paths.append(path)
-        return self.spark.read.parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self.folders[id(table)] = (table, path)
+        return table
 
-    def discard(self, path: str) -> None:
+    def discard(self, table: str | DataFrame) -> None:
+        """Delete a folder of this run, named by its path or by the table read from it."""
+        path = table if isinstance(table, str) else self.folders.pop(id(table), (None, None))[1]
         if path in self.paths:
             fs, hpath = _hadoop_path(self.spark, path)
             fs.delete(hpath, True)
