@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+ROWS_AT_ONCE = 500
+
 
 def importable(df: DataFrame) -> None:
     """Let Python workers import this package from where the driver found it.
@@ -25,6 +27,13 @@ def map_batches(df: DataFrame, run: Callable, schema: StructType | str) -> DataF
     return df.mapInArrow(run, schema)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """Cut batches into smaller ones, so that few texts at a time exist as Python objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def without(df: DataFrame, names: list[str]) -> DataFrame:
     """Drop columns named like `names`; column names compare without case, as Spark does."""
     taken = {name.lower() for name in names}
@@ -46,7 +55,7 @@ def add_columns(
     names = kept.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             columns = [batch.column(batch.schema.get_field_index(n)) for n in names]
             yield pa.RecordBatch.from_arrays(
                 [*columns, *compute(batch)], names=[*names, *added.names]

@@ -42,9 +42,11 @@ NOT_LATIN = re.compile("[\x1c-\x1f\xb2\xb3\xb9\xbc-\xbe\u0250-\U0010ffff]")
 #: Texts are split into words in pieces of at least this many characters.
 PIECE_CHARS = 1 << 16
 #: Encoded words remembered per Python process, in each of two generations.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 120_000
 #: The encoder's state after this many bytes of a word is remembered too.
-HEAD_BYTES = 9
+HEAD_BYTES, REMEMBERED_HEADS = 9, 50_000
+#: Tests of token pairs remembered.
+REMEMBERED_PAIRS = 250_000
 
 NEVER = 1 << 60
 
@@ -68,8 +70,6 @@ class MergeList:
 
         vocabulary = spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.bytes_of = {i: raw(t) for t, i in vocabulary.items() if t not in self.special}
-        self.bytes_of |= {i: t.encode() for t, i in self.special.items()}
         ids = {raw(t): i for t, i in vocabulary.items() if t not in self.special}
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.rank: dict[tuple[int, int], int] = {}
@@ -130,7 +130,7 @@ class MergeList:
 
     def separate(self, left: int, right: int) -> bool:
         """Whether two adjacent tokens stay apart under all merges; remembered in `apart`."""
-        if len(self.apart) > 1_000_000:
+        if len(self.apart) >= REMEMBERED_PAIRS:
             self.apart.clear()
         known = self.apart[left, right] = self._first_crossing(left, right) == NEVER
         return known
@@ -241,7 +241,7 @@ class RememberedWords(dict):
         state = self.heads.get(head)
         if state is None:
             encoder.push(head)
-            if len(self.heads) >= REMEMBERED_WORDS:
+            if len(self.heads) >= REMEMBERED_HEADS:
                 self.heads.clear()
             self.heads[head] = (tuple(encoder.last), tuple(encoder.start))
         else:
@@ -250,7 +250,7 @@ class RememberedWords(dict):
 
 
 class Tokenizer:
-    """Encodes whole texts to packed ids and decodes them again."""
+    """Encodes whole texts to packed ids."""
 
     def __init__(self, tokenizer_json: str):
         self.merges = MergeList(tokenizer_json)
@@ -264,8 +264,6 @@ class Tokenizer:
             if special
             else None
         )
-        size = 1 + max(self.merges.bytes_of)
-        self.bytes_by_id = [self.merges.bytes_of.get(i, b"") for i in range(size)]
 
     def _pieces(self, text: str) -> Iterator[str]:
         """Cut a long text before blanks that follow a non-blank; no word spans such a place."""
@@ -291,6 +289,18 @@ class Tokenizer:
                     out.append(b"".join(map(self.words.__getitem__, split(piece))))
         return b"".join(out)
 
+
+class Decoder:
+    """Turns packed token ids into text."""
+
+    def __init__(self, tokenizer_json: str):
+        spec = json.loads(tokenizer_json)
+        names = _byte_names()
+        special = {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+        texts = {i: bytes(names[c] for c in t) for t, i in spec["model"]["vocab"].items() if i not in special}
+        texts |= special
+        self.bytes_by_id = [texts.get(i, b"") for i in range(1 + max(texts))]
+
     def decode(self, packed: bytes) -> str:
         """Text of packed ids; bytes that form no character become U+FFFD.
 
@@ -312,6 +322,12 @@ def tokenizer(tokenizer_json: str) -> Tokenizer:
     return Tokenizer(tokenizer_json)
 
 
+@lru_cache(maxsize=2)
+def decoder(tokenizer_json: str) -> Decoder:
+    """One decoder per Python process and vocabulary."""
+    return Decoder(tokenizer_json)
+
+
 def encode(
     df: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "token_ids"
 ) -> DataFrame:
@@ -337,7 +353,7 @@ def decode(
     """Add the text of packed token ids; NULL ids give the empty text."""
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        decode_one = tokenizer(tokenizer_json).decode
+        decode_one = decoder(tokenizer_json).decode
         return [pa.array([decode_one(p or b"") for p in batch.column(ids).to_pylist()], pa.string())]
 
     return add_columns(df, f"`{text}` string", compute)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from webtrail.llm.batches import add_columns, map_batches, texts_of
+from webtrail.llm.batches import add_columns, map_batches, slices, texts_of
 
 #: Letters that a sign can stand for.
 DISGUISES = {
@@ -144,7 +144,7 @@ def score(model: Model, text: str) -> float:
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words and word beginnings of labelled texts, each with the word before it."""
-    for batch in batches:
+    for batch in slices(batches, 50):
         for text, toxic in zip(texts_of(batch, "text"), batch.column("toxic").to_pylist(), strict=True):
             words = [w.decode("utf-8", "replace") for w in _words(text)]
             rows = set()
