@@ -42,11 +42,11 @@ NOT_LATIN = re.compile("[\x1c-\x1f\xb2\xb3\xb9\xbc-\xbe\u0250-\U0010ffff]")
 #: Texts are split into words in pieces of at least this many characters.
 PIECE_CHARS = 1 << 16
 #: Encoded words remembered per Python process, in each of two generations.
-REMEMBERED_WORDS = 120_000
+REMEMBERED_WORDS = 220_000
 #: The encoder's state after this many bytes of a word is remembered too.
-HEAD_BYTES, REMEMBERED_HEADS = 9, 50_000
+HEAD_BYTES, REMEMBERED_HEADS = 9, 80_000
 #: Tests of token pairs remembered.
-REMEMBERED_PAIRS = 250_000
+REMEMBERED_PAIRS = 400_000
 
 NEVER = 1 << 60
 
