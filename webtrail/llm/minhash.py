@@ -3,10 +3,12 @@
 Every text becomes the set of its distinct word shingles. Texts with equal sets
 form one class, and its smallest id stands for all of them. Representatives that
 share a band of their MinHash signature meet in a bucket; the low bits of the
-minima, packed into words, give a similarity estimate by counting bits; what
-passes is confirmed on the full shingle sets. Buckets of any size are split into
-cells of bounded size in which every pair still meets once, and a cell returns
-only a spanning forest of its links, never all pairs.
+minima, packed into words, give a similarity estimate by counting bits. Texts
+connected by promising estimates form a suspected group, in which links are
+confirmed on the full shingle sets, so each set is read once and moved to its group
+alone. Buckets and groups of any size are split into cells of bounded size in which
+every pair still meets, and a cell returns only a spanning forest of its links,
+never all pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webtrail.llm.batches import add_columns, importable, texts_of
@@ -168,12 +170,38 @@ def forest(links: np.ndarray) -> Iterator[tuple[int, int]]:
             yield from ((at, int(n)) for n in found)
 
 
-def _cells(sketches: DataFrame) -> DataFrame:
-    """Rows (cell, doc_id, low_bits) in which every pair of a bucket meets.
+def _meetings(rows: DataFrame, group: str, *others: str) -> DataFrame:
+    """Rows (cell, doc_id, others) in which every two members of a group meet.
 
-    Buckets with the same members count once. A bucket of n members has
-    ceil(n / PART) parts, and a cell for every two of them.
+    `parts` tells into how many parts a group is split; there is a cell for every
+    two of them.
     """
+    own = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parts"))
+    return (
+        rows.withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select(
+            F.xxhash64(group, F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "doc_id", *others
+        )
+    )
+
+
+def _parts(members: str) -> Column:
+    return F.ceil(F.col(members) / PART).cast("int").alias("parts")
+
+
+def suspected_groups(sketches: DataFrame, similarity: float, scratch: RunScratch) -> DataFrame:
+    """Groups (vertex, component) that hold both ends of every link of at least `similarity`.
+
+    `sketches` has one row per distinct set. Band buckets with the same members
+    count once.
+    """
+    least = similarity - margin(similarity)
+
+    def promising(table: pa.Table) -> pa.Table:
+        bits = np.frombuffer(b"".join(table["low_bits"].to_pylist()), np.uint8).reshape(len(table), LOW_BITS, -1)
+        return _edges(table, estimated(bits) >= least)
+
     rows = sketches.select(
         "doc_id", "low_bits", F.posexplode("bands").alias("band", "value")
     ).select("doc_id", "low_bits", F.xxhash64("band", "value").alias("bucket"))
@@ -183,54 +211,37 @@ def _cells(sketches: DataFrame) -> DataFrame:
         .where("n > 1")
         .groupBy("n", "members")
         .agg(F.min("bucket").alias("bucket"))
-        .select("bucket", F.ceil(F.col("n") / PART).cast("int").alias("parts"))
-    )
-    own = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("parts"))
-    return (
-        rows.join(buckets, "bucket")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(
-            F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
-            "doc_id",
-            "low_bits",
-        )
+        .select("bucket", _parts("n"))
     )
+    cells = _meetings(rows.join(buckets, "bucket"), "bucket", "low_bits")
+    return connected_components(cells.groupBy("cell").applyInArrow(promising, "u bigint, v bigint"), scratch)
 
 
-def links(docs: DataFrame, sketches: DataFrame, percent: int, scratch: RunScratch, text: str = "text") -> DataFrame:
-    """Confirmed links (u, v) that connect every pair of texts of at least `percent` similarity.
+def _edges(table: pa.Table, linked: np.ndarray) -> pa.Table:
+    ids = table["doc_id"].to_pylist()
+    pairs = [(ids[a], ids[b]) for a, b in forest(linked)]
+    return pa.table({"u": pa.array([p[0] for p in pairs], pa.int64()), "v": pa.array([p[1] for p in pairs], pa.int64())})
 
-    `sketches` has one row per distinct set. Only texts with a promising partner
-    are read again for the confirmation.
-    """
-    least = percent / 100 - margin(percent / 100)
 
-    def promising(table: pa.Table) -> pa.Table:
-        bits = np.frombuffer(b"".join(table["low_bits"].to_pylist()), np.uint8).reshape(len(table), LOW_BITS, -1)
-        close = estimated(bits) >= least
-        np.fill_diagonal(close, False)
-        return table.select(["cell", "doc_id"]).filter(pa.array(close.any(axis=1)))
+def links(docs: DataFrame, sketches: DataFrame, percent: int, scratch: RunScratch, text: str = "text") -> DataFrame:
+    """Confirmed links (u, v) that connect every pair of texts of at least `percent` similarity."""
 
     def confirmed(table: pa.Table) -> pa.Table:
         sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
         sizes = np.array([len(s) for s in sets])
         both = common_shingles(sets)
-        linked = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
-        ids = table["doc_id"].to_pylist()
-        pairs = [(ids[a], ids[b]) for a, b in forest(linked)]
-        return pa.table({"u": pa.array([p[0] for p in pairs], pa.int64()), "v": pa.array([p[1] for p in pairs], pa.int64())})
+        return _edges(table, 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both))
 
     def shingle_sets(batch: pa.RecordBatch) -> list[pa.Array]:
         return [pa.array([shingles(t).tobytes() for t in texts_of(batch, text)], pa.binary())]
 
     importable(docs)
-    members = scratch.materialize(
-        _cells(sketches).groupBy("cell").applyInArrow(promising, "cell bigint, doc_id bigint"), "near-cells"
-    )
-    wanted = docs.select("doc_id", text).join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = add_columns(wanted, "shingles binary", shingle_sets).select("doc_id", "shingles")
-    return members.join(sets, "doc_id").groupBy("cell").applyInArrow(confirmed, "u bigint, v bigint")
+    groups = suspected_groups(sketches, percent / 100, scratch).withColumnRenamed("vertex", "doc_id")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n")).select("component", _parts("n"))
+    # The suspects grow with the corpus, so the join never relies on broadcasting them.
+    suspects = docs.select("doc_id", text).join(groups.join(sizes, "component").hint("merge"), "doc_id")
+    sets = add_columns(suspects, "shingles binary", shingle_sets)
+    return _meetings(sets, "component", "shingles").groupBy("cell").applyInArrow(confirmed, "u bigint, v bigint")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text") -> DataFrame:
