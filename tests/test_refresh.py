@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import normalize
+from events import event, frame
 from webtrail.plans import build, jobs
 from webtrail.sources.shards import read_export
 from webtrail.sources.tables import new_table_path
@@ -203,3 +204,18 @@ def test_channel_report_range_backfill_equals_full_build(spark, inputs):
     full = rows(build.build_channel_report(spark, backfilled, new_table_path(spark, "report")))
     assert report == full
     assert [r for r in report if not lo <= r[0] <= hi] == [r for r in before if not lo <= r[0] <= hi]
+
+
+def test_rerun_of_an_older_day_changes_nothing(spark, tmp_path):
+    """A session over midnight keeps its purchase when yesterday's run is repeated."""
+    rows = [
+        event("2024-01-05 22:50:00", "page_view", device="d1", session=1, suffix="20240105"),
+        event("2024-01-05 23:10:00", "purchase", device="d1", session=1, suffix="20240106"),
+        event("2024-01-05 12:00:00", "page_view", device="d2", session=None, suffix="20240105"),
+    ]
+    raw, target = frame(spark, rows), str(tmp_path / "sessions")
+    for as_of in ("2024-01-06", "2024-01-07"):
+        before = build.refresh_session_table(spark, raw, [], target, as_of).collect()
+    for as_of in ("2024-01-06", "2024-01-07"):
+        after = build.refresh_session_table(spark, raw, [], target, as_of).collect()
+        assert sorted(map(str, after)) == sorted(map(str, before))

@@ -63,6 +63,10 @@ class RunWindow:
         return [self.lo + dt.timedelta(days=i) for i in range((self.hi - self.lo).days + 1)]
 
 
+# Record of the daily session run that wrote last, under whatever run day.
+OPEN_RUN = "sessions-daily-last"
+
+
 def _record_path(target: str, run: str) -> str:
     # Folders starting with '_' are invisible to Parquet readers of the table.
     return f"{target.rstrip('/')}/_runs/{run}.json"
@@ -165,6 +169,16 @@ def build_session_table(
     return read_table(spark, target).select(*SESSION_COLUMNS)
 
 
+def _widened(window: RunWindow, other: RunWindow | None) -> RunWindow:
+    """The smallest window that covers both."""
+    if other is None or other.lo is None:
+        return window
+    return RunWindow(
+        min(window.lo, other.lo), max(window.hi, other.hi),
+        min(window.shard_lo, other.shard_lo), max(window.shard_hi, other.shard_hi),
+    )
+
+
 def refresh_session_table(
     spark: SparkSession,
     raw: DataFrame,
@@ -178,6 +192,10 @@ def refresh_session_table(
 ) -> DataFrame:
     """Daily run or backfill of the session table; a missing target means a full build.
 
+    A daily run that has finished changes nothing when it is run again, also
+    after newer runs. One that stopped part-way is completed by the next daily
+    run of any day, which widens its window to cover it.
+
     A backfill rebuilds `backfill_day`, or the days from `backfill_day` through
     `backfill_until` in one run (several late shards at once), and takes
     priority over the incremental window. Rerunning with
@@ -193,12 +211,19 @@ def refresh_session_table(
             run += f"-{window.hi.isoformat()}"
     else:
         run = f"sessions-daily-{as_of.isoformat()}"
+        if _finished(spark, target, run):
+            return read_table(spark, target).select(*SESSION_COLUMNS)
         window = recorded_window(spark, target, run)
         if window is None:
             hwm = newest_partition(spark, target, SESSION_PARTITION)
             if hwm is None:
-                return build_session_table(spark, raw, clauses, target, as_of, start_date)
+                built = build_session_table(spark, raw, clauses, target, as_of, start_date)
+                finish_run(spark, target, run, full_build_window(as_of, as_date(start_date)))
+                return built
             window = incremental_window(hwm, as_of, pad)
+        if not _finished(spark, target, OPEN_RUN):
+            window = _widened(window, recorded_window(spark, target, OPEN_RUN))
+        record_window(spark, target, OPEN_RUN, window)
     record_window(spark, target, run, window)
     days = window.days()
     if days:
@@ -208,6 +233,8 @@ def refresh_session_table(
             rebuilt = sessions.where(F.col(SESSION_PARTITION).between(F.lit(days[0]), F.lit(days[-1])))
             replace_partitions(spark, rebuilt, target, SESSION_PARTITION, days, SESSION_CLUSTER)
     finish_run(spark, target, run, window)
+    if backfill_day is None:
+        finish_run(spark, target, OPEN_RUN, window)
     return read_table(spark, target).select(*SESSION_COLUMNS)
 
 

@@ -103,14 +103,19 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when the folder exists and holds at least one data file."""
+    """True when the folder exists and holds at least one data file.
+
+    Only a missing or empty folder counts as no table; a failed read is raised.
+    """
     fs, hpath = _hadoop_path(spark, path)
     if not fs.exists(hpath):
         return False
-    try:
-        return len(spark.read.parquet(path).inputFiles()) > 0
-    except Exception:
-        return False
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        inside = files.next().getPath().toUri().getPath().removeprefix(hpath.toUri().getPath())
+        if not any(part.startswith(("_", ".")) for part in inside.split("/")):
+            return True
+    return False
 
 
 def newest_partition(spark: SparkSession, path: str, column: str) -> dt.date | None:

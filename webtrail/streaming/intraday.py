@@ -19,27 +19,26 @@ restarted with the same checkpoint neither loses nor repeats rows:
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from webtrail.functions.channels import ChannelClause
-from webtrail.functions.timeutil import utc_date, utc_date_of_timestamp, utc_hour
+from webtrail.functions.timeutil import as_date, utc_date, utc_date_of_timestamp, utc_hour
 from webtrail.operators.reports import channel_daily
 from webtrail.operators.sessions import build_sessions, merge_sessions, session_inputs
+from webtrail.operators.shards import row_digest
 from webtrail.operators.staging import stage_events
 from webtrail.schemas import EVENT_COLUMNS, EVENT_SCHEMA, SESSION_KEYS
-from webtrail.sources.tables import _hadoop_path, new_table_path, read_table, table_exists
+from webtrail.sources.tables import _hadoop_path, new_table_path, read_table, read_text, table_exists, write_text
 
 # Column of a live session row: the last micro-batch merged into it.
 LAST_BATCH = "_last_batch"
 
-# Longest lateness of a row behind the newest event time seen by the stream;
-# bounds the de-duplication state. The export lands rows at most two days late.
-DEDUP_DELAY = "3 days"
-
 
 def read_intraday_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The intraday export as a stream of appended files, with the declared schema.
@@ -69,19 +68,14 @@ def stream_staged_events(stream: DataFrame, output: str, checkpoint: str, availa
     return writer.start(output)
 
 
-def stream_event_dedup(stream: DataFrame, output: str, checkpoint: str, delay: str = DEDUP_DELAY,
-                       available_now: bool = True):
+def stream_event_dedup(stream: DataFrame, output: str, checkpoint: str, available_now: bool = True):
     """Keep the first copy of each distinct row (all columns equal, NULL equal to NULL).
 
-    The event time is part of every row, so a watermark on it bounds the state
-    to the rows of the last `delay` of event time.
+    The state holds the digests of all rows seen, so no copy comes too late and
+    no late first copy is lost. It grows by a digest per row; keep it in the
+    RocksDB state store for long-running streams.
     """
-    deduped = (
-        stream.withColumn("_event_time", F.timestamp_micros("event_timestamp"))
-        .withWatermark("_event_time", delay)
-        .dropDuplicates(EVENT_COLUMNS + ["_event_time"])
-        .drop("_event_time")
-    )
+    deduped = stream.withColumn("_row", row_digest()).dropDuplicates(["_row"]).drop("_row")
     writer = (
         deduped.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -113,7 +107,7 @@ def _replace_partitions_from(spark: SparkSession, rows: DataFrame, target: str,
     """
     scratch = f"{scratch_root}/merge-{uuid.uuid4().hex[:12]}"
     rows.write.mode("errorifexists").partitionBy(column).parquet(scratch)
-    staged = spark.read.parquet(scratch)
+    staged = spark.read.schema(rows.schema).parquet(scratch)
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -157,7 +151,7 @@ class IntradayUpdater:
         """Write a batch's values under its batch id (a replay overwrites them) and read them back."""
         path = f"{self.tables.events}/{kind}/batch_id={batch_id}"
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def _update_sessions(self, inputs: DataFrame, batch_id: int) -> None:
         """Merge the batch's partial sessions into the live rows of the same sessions.
@@ -166,6 +160,29 @@ class IntradayUpdater:
         batch skips the rows that already hold it and the merge is exact.
         """
         spark = self.spark
+        target = self.tables.sessions
+        # The merged rows and their days are stored before the target changes. A
+        # replay after a stop copies them again instead of merging again.
+        plan = f"{self.tables.events}/merged/plan-{batch_id}.json"
+        planned = json.loads(read_text(spark, plan) or "{}")
+        if not planned.get("days"):
+            rows, days = self._merged_sessions(inputs, batch_id)
+            if not days:
+                return
+            rows = self._stored(rows, "merged", batch_id)
+            write_text(spark, plan, json.dumps({"days": [d.isoformat() for d in days], "schema": rows.schema.json()}))
+        else:
+            schema = StructType.fromJson(json.loads(planned["schema"]))
+            rows = spark.read.schema(schema).parquet(f"{self.tables.events}/merged/batch_id={batch_id}")
+            days = [as_date(d) for d in planned["days"]]
+        _replace_partitions_from(spark, rows, target, "session_date", self.scratch_root, days)
+        if self.tables.channel_report:
+            self._update_channel_report(days)
+        write_text(spark, plan, "{}")
+
+    def _merged_sessions(self, inputs: DataFrame, batch_id: int) -> tuple[DataFrame, list]:
+        """The new content of every day that the batch's sessions are or were on."""
+        spark = self.spark
         partial = self._stored(build_sessions(inputs, self.clauses, keep_touch_time=True), "sessions", batch_id)
         touched = partial.select(*SESSION_KEYS)
         target = self.tables.sessions
@@ -185,9 +202,7 @@ class IntradayUpdater:
         else:
             rows = merge_sessions(partial, self.clauses).withColumn(LAST_BATCH, F.lit(batch_id))
             days = _dates(partial.select("session_date"))
-        _replace_partitions_from(spark, rows, target, "session_date", self.scratch_root, days)
-        if self.tables.channel_report:
-            self._update_channel_report(days)
+        return rows, days
 
     def _update_channel_report(self, days: list) -> None:
         spark = self.spark
@@ -209,7 +224,7 @@ class IntradayUpdater:
             batch_id,
         )
         days = fresh.select(utc_date(F.col("event_timestamp")).alias("_day")).distinct()
-        purchases = self.spark.read.parquet(f"{self.tables.events}/purchases").drop("batch_id")
+        purchases = self.spark.read.schema(fresh.schema).parquet(f"{self.tables.events}/purchases")
         affected = purchases.withColumn("_day", utc_date(F.col("event_timestamp"))).join(days, "_day", "left_semi")
         report = hourly_revenue(affected, revenue="revenue").withColumn(
             "_day", utc_date_of_timestamp(F.col("hour"))
