@@ -1,10 +1,12 @@
 """Shard layouts: a suffix column, suffix partition folders, or events_<suffix> folders."""
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
 
-from webtrail.sources.shards import DAILY_TABLE, read_shards, table_path
+from events import event, frame
+from webtrail.sources.shards import DAILY_TABLE, newest_shard_day, read_export, read_shards, table_path
 
 
 def test_three_layouts_read_the_same_rows(spark, small_dir):
@@ -24,3 +26,17 @@ def test_three_layouts_read_the_same_rows(spark, small_dir):
     named = read_shards(spark, [f"{root}/by_table/events_20240110", f"{root}/by_table/events_20240111"],
                         suffix_from_path=True)
     assert sorted(map(repr, named.collect())) == expected
+
+
+def test_only_the_wanted_shard_folders_are_opened(spark, tmp_path):
+    """The folder of another day holds no Parquet (made up here), so opening it would fail."""
+    for day in ("20240110", "20240111"):
+        rows = frame(spark, [event(f"2024-01-{day[-2:]} 10:00", "page_view")])
+        rows.drop("table_suffix").write.parquet(str(tmp_path / f"events_{day}"))
+    broken = tmp_path / "events_20240109"
+    broken.mkdir()
+    (broken / "part-0.parquet").write_text("not a table")
+    export = read_export(spark, str(tmp_path), first="2024-01-10", last="2024-01-11")
+    assert sorted(r.table_suffix for r in export.collect()) == ["20240110", "20240111"]
+    assert read_export(spark, str(tmp_path), first="2024-02-01").count() == 0
+    assert newest_shard_day(spark, str(tmp_path)) == dt.date(2024, 1, 11)

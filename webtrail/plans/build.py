@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from webtrail.functions.channels import ChannelClause
 from webtrail.functions.timeutil import as_date
+from webtrail.operators.customers import customer_profile
+from webtrail.operators.identity import device_owner, identity_edges, identity_graph, stitch_sessions
 from webtrail.operators.reports import channel_daily
 from webtrail.operators.sessions import build_sessions, session_inputs
 from webtrail.operators.staging import stage_events
@@ -30,10 +32,12 @@ from webtrail.schemas import CHANNEL_REPORT_COLUMNS, SESSION_COLUMNS
 from webtrail.sources.shards import DEFAULT_START_DATE, scan_suffix_range
 from webtrail.sources.tables import (
     RunScratch,
+    new_version,
     newest_partition,
     read_table,
     read_text,
     replace_partitions,
+    write_new,
     write_snapshot,
     write_text,
 )
@@ -67,6 +71,10 @@ class RunWindow:
 OPEN_RUN = "sessions-daily-last"
 
 
+def _daily_run(as_of: dt.date) -> str:
+    return f"sessions-daily-{as_of.isoformat()}"
+
+
 def _record_path(target: str, run: str) -> str:
     # Folders starting with '_' are invisible to Parquet readers of the table.
     return f"{target.rstrip('/')}/_runs/{run}.json"
@@ -161,11 +169,17 @@ def build_session_table(
     as_of: dt.date | str,
     start_date: dt.date | str = DEFAULT_START_DATE,
 ) -> DataFrame:
-    """First run: build every session from all shards of the window and replace the table."""
-    window = full_build_window(as_date(as_of), as_date(start_date))
-    with RunScratch(spark) as scratch:
+    """First run: build every session from all shards of the window and replace the table.
+
+    The table appears together with the record that the daily run of `as_of` has
+    finished, so a stop at any point leaves either neither or both.
+    """
+    as_of = as_date(as_of)
+    window = full_build_window(as_of, as_date(start_date))
+    with RunScratch(spark) as scratch, new_version(spark, target) as folder:
         sessions = sessions_from_events(spark, raw, clauses, window.shard_lo, window.shard_hi, scratch)
-        write_snapshot(sessions, target, partition_by=SESSION_PARTITION, cluster_by=SESSION_CLUSTER)
+        write_new(sessions, folder, SESSION_PARTITION, SESSION_CLUSTER)
+        finish_run(spark, folder, _daily_run(as_of), window)
     return read_table(spark, target).select(*SESSION_COLUMNS)
 
 
@@ -210,16 +224,14 @@ def refresh_session_table(
         if window.hi != window.lo:
             run += f"-{window.hi.isoformat()}"
     else:
-        run = f"sessions-daily-{as_of.isoformat()}"
+        run = _daily_run(as_of)
         if _finished(spark, target, run):
             return read_table(spark, target).select(*SESSION_COLUMNS)
         window = recorded_window(spark, target, run)
         if window is None:
             hwm = newest_partition(spark, target, SESSION_PARTITION)
             if hwm is None:
-                built = build_session_table(spark, raw, clauses, target, as_of, start_date)
-                finish_run(spark, target, run, full_build_window(as_of, as_date(start_date)))
-                return built
+                return build_session_table(spark, raw, clauses, target, as_of, start_date)
             window = incremental_window(hwm, as_of, pad)
         if not _finished(spark, target, OPEN_RUN):
             window = _widened(window, recorded_window(spark, target, OPEN_RUN))
@@ -307,6 +319,24 @@ def refresh_channel_report(
     return read_table(spark, target).select(*CHANNEL_REPORT_COLUMNS)
 
 
+def refresh_identity(spark: SparkSession, sessions: DataFrame, target: str) -> DataFrame:
+    """Rebuild the identity graph at `target` from a session table."""
+    write_snapshot(identity_graph(sessions), target)
+    return read_table(spark, target)
+
+
+def refresh_profile(
+    spark: SparkSession, sessions: DataFrame, identity: DataFrame, target: str, as_of: dt.date | str
+) -> DataFrame:
+    """Rebuild the customer profile at `target` from a session table and its identity graph.
+
+    Recency and activity are measured against the run day `as_of`.
+    """
+    stitched = stitch_sessions(sessions, device_owner(identity_edges(identity)))
+    write_snapshot(customer_profile(stitched, as_date(as_of)), target)
+    return read_table(spark, target)
+
+
 def _finished(spark: SparkSession, target: str, run: str) -> bool:
     text = read_text(spark, _record_path(target, run))
     return bool(text) and bool(json.loads(text).get("finished"))

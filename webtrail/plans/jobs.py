@@ -39,7 +39,7 @@ from webtrail.sources.shards import (
     INTRADAY_TABLE,
 )
 from webtrail.schemas import CHANNEL_REPORT_COLUMNS, EVENT_COLUMNS, SESSION_COLUMNS
-from webtrail.sources.tables import RunScratch, new_table_path, newest_partition, read_table, write_snapshot
+from webtrail.sources.tables import RunScratch, new_table_path, newest_partition, read_table
 from webtrail.streaming import intraday as live
 
 
@@ -57,7 +57,7 @@ def staged(
     start_date: str | dt.date = DEFAULT_START_DATE,
 ) -> DataFrame:
     as_of = resolve_as_of(spark, data_dir, as_of)
-    return stage_window(read_export(spark, data_dir), start_date, as_of)
+    return stage_window(read_export(spark, data_dir, first=start_date, last=as_of), start_date, as_of)
 
 
 def session_table(
@@ -66,9 +66,8 @@ def session_table(
     """Full build of the session table into a fresh folder; returns the table read back."""
     as_of = resolve_as_of(spark, data_dir, as_of)
     target = new_table_path(spark, "sessions")
-    return build.build_session_table(
-        spark, read_export(spark, data_dir), rules(spark, data_dir), target, as_of
-    )
+    raw = read_export(spark, data_dir, first=DEFAULT_START_DATE, last=as_of)
+    return build.build_session_table(spark, raw, rules(spark, data_dir), target, as_of)
 
 
 def channel_report_table(
@@ -196,9 +195,7 @@ def purchase_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identity_table(spark: SparkSession, sessions: DataFrame) -> DataFrame:
     """Identity graph snapshot, rebuilt in full from all sessions and read back."""
-    target = new_table_path(spark, "customer-identity")
-    write_snapshot(identity_ops.identity_graph(sessions), target)
-    return read_table(spark, target)
+    return build.refresh_identity(spark, sessions, new_table_path(spark, "customer-identity"))
 
 
 def _identity(
@@ -259,8 +256,10 @@ def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- customers ---------------------------------------------------------------
 
 
-def _customer_measures(spark: SparkSession, data_dir: str, aggs) -> DataFrame:
-    return customer_ops.aggregate_customers(_stitched(spark, data_dir), aggs)
+def _customer_measures(
+    spark: SparkSession, data_dir: str, aggs, as_of: str | dt.date | None = None
+) -> DataFrame:
+    return customer_ops.aggregate_customers(_stitched(spark, data_dir, as_of), aggs)
 
 
 def customer_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,7 +268,7 @@ def customer_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_activity_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     as_of = resolve_as_of(spark, data_dir, None)
-    return _customer_measures(spark, data_dir, customer_ops.activity_aggs(as_of))
+    return _customer_measures(spark, data_dir, customer_ops.activity_aggs(as_of), as_of)
 
 
 def customer_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,7 +281,7 @@ def customer_newsletter_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_diversity_recency(spark: SparkSession, data_dir: str) -> DataFrame:
     as_of = resolve_as_of(spark, data_dir, None)
-    return _customer_measures(spark, data_dir, customer_ops.diversity_recency_aggs(as_of))
+    return _customer_measures(spark, data_dir, customer_ops.diversity_recency_aggs(as_of), as_of)
 
 
 def customer_first_last(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,9 +311,8 @@ def customer_item_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_table(spark: SparkSession, data_dir: str, as_of: str | dt.date | None = None) -> DataFrame:
     as_of = resolve_as_of(spark, data_dir, as_of)
-    target = new_table_path(spark, "customer-profile")
-    write_snapshot(customer_ops.customer_profile(_stitched(spark, data_dir, as_of), as_of), target)
-    return read_table(spark, target)
+    sessions, identity = _identity(spark, data_dir, as_of)
+    return build.refresh_profile(spark, sessions, identity, new_table_path(spark, "customer-profile"), as_of)
 
 
 def customer_profile_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,15 +421,12 @@ def output_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     as_of = resolve_as_of(spark, data_dir, None)
     sessions = session_table(spark, data_dir, as_of)
     identity = identity_table(spark, sessions)
-    owners = identity_ops.device_owner(identity_ops.identity_edges(identity))
-    stitched = identity_ops.stitch_sessions(sessions, owners)
-    profile_path = new_table_path(spark, "customer-profile")
-    write_snapshot(customer_ops.customer_profile(stitched, as_of), profile_path)
+    profile = build.refresh_profile(spark, sessions, identity, new_table_path(spark, "customer-profile"), as_of)
     report = build.build_channel_report(spark, sessions, new_table_path(spark, "channel-report"))
     return {
         "sessions_full_build": sessions,
         "customer_identity_snapshot": identity,
-        "customer_profile_snapshot": read_table(spark, profile_path),
+        "customer_profile_snapshot": profile,
         "channel_performance_full_build": report,
     }
 

@@ -6,13 +6,14 @@ with a `table_suffix` column, as folders partitioned by `table_suffix=...`,
 or as one folder per shard table named `events_<suffix>` (the suffix then
 comes from each file's path). The declared schema types the suffix as a
 string, so a numeric-looking suffix is never read as an integer, and a filter
-on it prunes partitions or row groups at the scan (folder-named shards are
-best selected by listing the wanted folders as paths).
+on it prunes partitions or row groups at the scan. Of folders named
+`events_<suffix>`, `read_export` opens only those of the wanted days.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from webtrail.functions.timeutil import as_date, shard_day, suffix_of
 from webtrail.schemas import CHANNEL_RULES_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA
+from webtrail.sources.tables import folder_names
 
 DAILY_TABLE = "ga_events"
 INTRADAY_TABLE = "ga_events_intraday"
@@ -56,8 +58,36 @@ def read_shards(
     return df.select(*EVENT_COLUMNS)
 
 
-def read_export(spark: SparkSession, data_dir: str, intraday: bool = True) -> DataFrame:
-    """The daily export, plus the intraday export when asked, as one set of shards."""
+def shard_folders(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """The `events_<suffix>` folders of an export folder, by suffix."""
+    found = ((re.fullmatch(SHARD_FOLDER_PATTERN, f"{name}/"), name) for name in folder_names(spark, data_dir))
+    return {match[1]: f"{data_dir.rstrip('/')}/{name}" for match, name in found if match}
+
+
+def read_export(
+    spark: SparkSession,
+    data_dir: str,
+    intraday: bool = True,
+    first: str | dt.date | None = None,
+    last: str | dt.date | None = None,
+) -> DataFrame:
+    """The daily export, plus the intraday export when asked, as one set of shards.
+
+    `first` and `last` name the days the caller is going to keep. When the export
+    is a set of `events_<suffix>` folders, no other folder is opened; in the
+    other layouts the caller's filter on `table_suffix` prunes the scan by itself.
+    """
+    folders = shard_folders(spark, data_dir)
+    if folders:
+        lo = suffix_of(first) if first else ""
+        hi = suffix_of(last) if last else "99991231"
+        wanted = [
+            path for suffix, path in folders.items()
+            if lo <= suffix[-8:] <= hi and (intraday or suffix.isdigit())
+        ]
+        if not wanted:
+            return spark.createDataFrame([], EVENT_SCHEMA).select(*EVENT_COLUMNS)
+        return read_shards(spark, wanted, suffix_from_path=True)
     daily = read_shards(spark, table_path(data_dir, DAILY_TABLE))
     if not intraday:
         return daily
@@ -96,7 +126,11 @@ def newest_shard_day(spark: SparkSession, data_dir: str) -> dt.date:
     a daily job runs against a live export; it is the default run day so that
     reruns over an archived export are reproducible.
     """
-    suffixes = read_export(spark, data_dir).select("table_suffix")
+    folders = shard_folders(spark, data_dir)
+    if folders:
+        return max(dt.datetime.strptime(suffix[-8:], "%Y%m%d").date() for suffix in folders)
+    # One column is read, and only its few distinct values are parsed.
+    suffixes = read_export(spark, data_dir).select("table_suffix").distinct()
     row = suffixes.agg(F.max(shard_day(F.col("table_suffix"))).alias("d")).first()
     if row is None or row["d"] is None:
         raise ValueError(f"no dated shard found under {data_dir}")

@@ -1,11 +1,11 @@
 """Writing and reading the tables the jobs build.
 
 Tables are Parquet folders. Time-series tables are partitioned by a DATE
-column and refreshed by replacing whole day partitions; snapshot tables are
-rewritten in full. Every write goes through Spark's own overwrite semantics, so
-a rerun with the same arguments is the recovery after a failed run: a
-partition is either the old content or the new content, never a mix of two
-attempts.
+column and refreshed by replacing whole day partitions through Spark's dynamic
+overwrite; snapshot tables are written to a new folder that then takes the old
+one's place. A rerun with the same arguments is the recovery after a failed
+run: a table or partition is either the old content or the new content, never
+a mix of two attempts.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,6 +120,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below `path`, in order; none when it does not exist."""
+    fs, hpath = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
 def newest_partition(spark: SparkSession, path: str, column: str) -> dt.date | None:
     """Largest value of a DATE partition column (reads only footers), None if empty."""
     if not table_exists(spark, path):
@@ -127,28 +137,54 @@ def newest_partition(spark: SparkSession, path: str, column: str) -> dt.date | N
 
 
 def clustered(df: DataFrame, partition_by: str, cluster_by: list[str] | None) -> DataFrame:
-    """Range-partition rows by (partition column, cluster columns) before a partitioned write.
+    """Bring the rows of a partition value together before a partitioned write.
 
     Each write task then covers one or a few day folders instead of every day
-    (tasks x days small files otherwise), and files come out ordered by the
-    cluster columns, which gives readers tight min/max statistics. Cluster
-    columns that are unique per row keep the ranges balanced even when one
-    value of the first column is very frequent.
+    (tasks x days small files otherwise). The rebalance needs no sample of the
+    rows, which would compute them twice, and adaptive execution splits a large
+    day over several tasks. Each file is ordered by the cluster columns.
     """
-    keys = [partition_by] + list(cluster_by or [])
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *(cluster_by or []))
+
+
+@contextmanager
+def new_version(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder for a new version of the table at `path`, swapped in when the block ends.
+
+    Until then, and after an error, readers find the old table. The old version
+    stays beside the new one as `<path>-before-<id>`, for its owner to remove. A
+    stop between the two renames leaves both complete, under those names.
+    """
+    path, version = path.rstrip("/"), uuid.uuid4().hex[:12]
+    fs, new = _hadoop_path(spark, f"{path}-next-{version}")
+    try:
+        yield new.toString()
+    except BaseException:
+        fs.delete(new, True)
+        raise
+    current, before = (_hadoop_path(spark, p)[1] for p in (path, f"{path}-before-{version}"))
+    if fs.exists(current) and not fs.rename(current, before):
+        raise OSError(f"cannot move {current.toString()} aside")
+    if not fs.rename(new, current):
+        raise OSError(f"cannot move {new.toString()} to {current.toString()}")
 
 
 def write_snapshot(
     df: DataFrame, path: str, partition_by: str | None = None, cluster_by: list[str] | None = None
 ) -> None:
-    """Replace the whole table."""
-    if partition_by:
-        df = clustered(df, partition_by, cluster_by)
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    """Replace the whole table; a run that stops leaves the old one in place."""
+    with new_version(df.sparkSession, path) as folder:
+        write_new(df, folder, partition_by, cluster_by)
+
+
+def write_new(
+    df: DataFrame, folder: str, partition_by: str | None = None, cluster_by: list[str] | None = None
+) -> None:
+    """Write a table to a folder that does not exist yet."""
     if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
+        clustered(df, partition_by, cluster_by).write.partitionBy(partition_by).parquet(folder)
+    else:
+        df.write.parquet(folder)
 
 
 def _partition_files(spark: SparkSession, path: str, column: str, day: dt.date) -> frozenset[str]:
