@@ -148,3 +148,13 @@ def test_licences_come_from_the_nearest_directory(spark):
     rows = [("LICENSE", mit), ("a/b/LICENSE.txt", apache), ("a/x.py", "code"), ("a/b/c/y.py", None), ("z.py", f"code\n{apache}"), (None, "")]
     found = {r["path"]: r["licence"] for r in licenses.scan(spark.createDataFrame(rows, "path string, text string")).collect()}
     assert found == {"LICENSE": "MIT", "a/b/LICENSE.txt": "Apache-2.0", "a/x.py": "MIT", "a/b/c/y.py": "Apache-2.0", "z.py": "Apache-2.0", None: None}
+
+
+def test_the_labelled_sample_holds_the_lowest_hashes_of_each_label(spark):
+    labels = spark.range(20_000).select(F.col("id").alias("doc_id"), (F.col("id") % 9 == 0).cast("int").alias("toxic"))
+    hashed = labels.withColumn("h", F.xxhash64("doc_id")).collect()
+    lowest = lambda toxic, n: {r.doc_id for r in sorted((r for r in hashed if r.toxic == toxic), key=lambda r: r.h)[:n]}
+    sample = toxicity._sample(labels).collect()
+    assert {r.doc_id for r in sample if r.toxic} == lowest(1, toxicity.TOXIC_TEXTS)
+    assert {r.doc_id for r in sample if not r.toxic} == lowest(0, toxicity.CLEAN_TEXTS)
+    assert toxicity._sample(labels.limit(0)).count() == 0

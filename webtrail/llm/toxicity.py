@@ -42,6 +42,8 @@ UNSEEN = -9.0
 
 #: Labelled texts that training reads at most, toxic and clean; and terms it keeps at most.
 TOXIC_TEXTS, CLEAN_TEXTS, TERMS = 800, 3200, 40_000
+#: Label ids are counted in so many hash ranges (a power of two) before the sample is ranked.
+RANGE_BITS = 12
 #: A term marks toxic texts if it follows so many different words there, and is so much rarer elsewhere.
 LEAST_CONTEXTS, LEAST_SHARE = 8, 0.9
 BEGINNINGS = (4, 5, 6)
@@ -159,6 +161,34 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _sample(labels: DataFrame) -> DataFrame:
+    """The TOXIC_TEXTS toxic and CLEAN_TEXTS clean labels whose ids have the lowest hashes.
+
+    Hash ranges are counted first. Only labels of the lowest ranges that hold
+    enough of them are ranked, so one task never sorts all rows of a label.
+    """
+    most = F.when(F.col("toxic") == 1, TOXIC_TEXTS).otherwise(CLEAN_TEXTS)
+    hashed = labels.select(
+        "doc_id", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("_order")
+    ).withColumn("_range", F.shiftright("_order", 64 - RANGE_BITS))
+    lower = Window.partitionBy("toxic").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (
+        hashed.groupBy("toxic", "_range")
+        .count()
+        .withColumn("_lower", F.coalesce(F.sum("count").over(lower), F.lit(0)))
+        .where(F.col("_lower") < most)
+        .select("toxic", "_range")
+    )
+    rank = F.row_number().over(Window.partitionBy("toxic").orderBy("_order", "doc_id"))
+    # At most 2 ** RANGE_BITS ranges per label, so this side is safe to broadcast.
+    return (
+        hashed.join(F.broadcast(ranges), ["toxic", "_range"])
+        .withColumn("_rank", rank)
+        .where(F.col("_rank") <= most)
+        .select("doc_id", "toxic")
+    )
+
+
 def fit(docs: DataFrame, labels: DataFrame, usable: Column) -> Model:
     """Learn marking terms and the character model from a bounded sample of labelled texts.
 
@@ -167,15 +197,7 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column) -> Model:
     for each word it follows, so copies of one text do not make its words
     toxic. Without toxic labels every text scores as clean.
     """
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labels.where(usable & F.col("toxic").isin(0, 1))
-        .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-        .withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= F.when(F.col("toxic") == 1, TOXIC_TEXTS).otherwise(CLEAN_TEXTS))
-        .where(F.col("_rank") <= max(TOXIC_TEXTS, CLEAN_TEXTS))
-        .select("doc_id", "toxic")
-    )
+    chosen = _sample(labels.where(usable & F.col("toxic").isin(0, 1)))
     # At most TOXIC_TEXTS + CLEAN_TEXTS rows, so this side is safe to broadcast.
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
     counts = (
