@@ -251,11 +251,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text") -> D
     least `percent` times that of the union. Returns doc_id, n_shingles,
     component_id (the smallest id reachable over links) and kept (whether the
     document has that id). Texts without words are linked with nothing.
-    `doc_id` must be unique and not NULL.
+    Rows that share an id are one document. A row without an id cannot be named in a
+    group, so it is linked with nothing and kept.
     """
     scratch = RunScratch(docs.sparkSession)
     sketches = scratch.materialize(
-        sketch(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text), text).drop(text), "near-sketches"
+        sketch(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text), text)
+        .drop(text)
+        .withColumn("set_key", F.when(F.col("doc_id").isNotNull(), F.col("set_key"))),
+        "near-sketches",
     )
     classes = (
         sketches.where(F.col("set_key").isNotNull()).groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
@@ -266,8 +270,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text") -> D
         F.col("vertex").alias("first_id"), "component"
     )
     group = F.coalesce("component", "first_id", "doc_id")
+    kept = F.coalesce(group == F.col("doc_id"), F.lit(True))
     return (
         sketches.select("doc_id", "n_shingles", "set_key")
         .join(classes.join(components, "first_id", "left"), "set_key", "left")
-        .select("doc_id", "n_shingles", group.alias("component_id"), (group == F.col("doc_id")).alias("kept"))
+        .select("doc_id", "n_shingles", group.alias("component_id"), kept.alias("kept"))
     )
