@@ -12,18 +12,21 @@ from pyspark.sql.types import StructType
 ROWS_AT_ONCE = 500
 
 
-def importable(df: DataFrame) -> None:
-    """Let Python workers import this package from where the driver found it.
+def prepare_workers(df: DataFrame) -> None:
+    """Let Python workers import this package from where the driver found it, and send them few rows at a time.
 
-    On other machines they use their own installation.
+    On other machines they use their own installation. Texts can be long, and
+    Spark's usual batches of 10,000 rows would be held by both sides at once. The
+    batch size is a setting of the session and stays for its later Arrow work.
     """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_AT_ONCE))
     home = str(Path(__file__).resolve().parents[2])
     df.sparkSession.sparkContext.environment.setdefault("PYTHONPATH", home)
 
 
 def map_batches(df: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
     """`mapInArrow` with a function of this package."""
-    importable(df)
+    prepare_workers(df)
     return df.mapInArrow(run, schema)
 
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from webtrail.llm.batches import add_columns, importable, texts_of
+from webtrail.llm.batches import add_columns, prepare_workers, texts_of
 from webtrail.operators.identity import connected_components
 from webtrail.sources.tables import RunScratch
 
@@ -235,7 +235,7 @@ def links(docs: DataFrame, sketches: DataFrame, percent: int, scratch: RunScratc
     def shingle_sets(batch: pa.RecordBatch) -> list[pa.Array]:
         return [pa.array([shingles(t).tobytes() for t in texts_of(batch, text)], pa.binary())]
 
-    importable(docs)
+    prepare_workers(docs)
     groups = suspected_groups(sketches, percent / 100, scratch).withColumnRenamed("vertex", "doc_id")
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("n")).select("component", _parts("n"))
     # The suspects grow with the corpus, so the join never relies on broadcasting them.

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from webtrail.llm.batches import importable
+from webtrail.llm.batches import prepare_workers
 from webtrail.operators.identity import connected_components
 from webtrail.sources.tables import RunScratch
 
@@ -121,7 +121,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     are not compared.
     """
     spark = vectors.sparkSession
-    importable(vectors)
+    prepare_workers(vectors)
     scratch = RunScratch(spark)
     values = F.col("embedding").cast("array<double>")
     usable = (
