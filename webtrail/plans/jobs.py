@@ -21,6 +21,7 @@ from webtrail.functions.params import SESSION_PARAM_SLOTS, extract_event_params
 from webtrail.operators import approx as approx_ops
 from webtrail.operators import customers as customer_ops
 from webtrail.operators import identity as identity_ops
+from webtrail.operators import products as product_ops
 from webtrail.operators import quality as quality_ops
 from webtrail.operators import reports
 from webtrail.operators import shards as shard_ops
@@ -342,6 +343,21 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_ops.customer_cohorts(profile_table(spark, data_dir))
 
 
+# --- products ------------------------------------------------------------------
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products left in each customer's cart, for reminder campaigns."""
+    owners = identity_ops.device_owner(identity_ops.identity_edges(_identity(spark, data_dir)[1]))
+    return product_ops.abandoned_carts(staged(spark, data_dir), owners)
+
+
+def products_viewed_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products viewed in the same sessions, for recommendations."""
+    views = RunScratch(spark).materialize(product_ops.session_views(staged(spark, data_dir)), "session-views")
+    return product_ops.products_viewed_together(views, views.select("session_id").distinct().count())
+
+
 # --- session diagnostics -------------------------------------------------------
 
 

@@ -719,6 +719,36 @@ CUSTOMER_COHORTS_SQL = _CUSTOMER_SQL_HEAD + """SELECT CAST(date_trunc('week', CA
        sum(total_transaction_value) AS revenue, count(*) FILTER (WHERE sessions_1d_7d > 0) AS active_last_7d
 FROM profile GROUP BY 1"""
 
+ABANDONED_CARTS_SQL = f"""WITH {SESSIONS_SQL_CTES},{IDENTITY_CTES},
+owned AS (
+  SELECT o.owner_customer_id AS customer_id, e.event_name, e.event_timestamp, e.items
+  FROM staged e JOIN owners o ON o.fpc_id = e.fpc_id
+),
+added AS (
+  SELECT customer_id, event_timestamp, unnest(items).item_id AS item_id FROM owned WHERE event_name = 'add_to_cart'
+)
+SELECT customer_id, item_id, make_timestamp(max(event_timestamp)) AS last_added_at, count(*) AS additions
+FROM added a
+WHERE item_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM owned p WHERE p.event_name = 'purchase' AND p.customer_id = a.customer_id
+    AND p.event_timestamp >= a.event_timestamp)
+GROUP BY customer_id, item_id"""
+
+PRODUCTS_VIEWED_TOGETHER_SQL = f"""WITH {STAGED_CTE},
+viewed AS (
+  SELECT DISTINCT session_id, item_id FROM (
+    SELECT session_id, unnest(items).item_id AS item_id FROM staged
+    WHERE event_name = 'view_item' AND session_id IS NOT NULL)
+  WHERE item_id IS NOT NULL
+),
+totals AS (SELECT item_id, count(*) AS n FROM viewed GROUP BY item_id)
+SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS sessions_both,
+       any_value(ta.n) AS sessions_a, any_value(tb.n) AS sessions_b,
+       count(*) * (SELECT count(DISTINCT session_id) FROM viewed)::DOUBLE / (any_value(ta.n) * any_value(tb.n)) AS lift
+FROM viewed a JOIN viewed b ON a.session_id = b.session_id AND a.item_id < b.item_id
+JOIN totals ta ON ta.item_id = a.item_id JOIN totals tb ON tb.item_id = b.item_id
+GROUP BY a.item_id, b.item_id"""
+
 DATA_QUALITY_TESTS_SQL = _CUSTOMER_SQL_HEAD + """,
 report_rows AS (SELECT CAST(session_start_at AS DATE) AS date FROM sessions),
 checks AS (
