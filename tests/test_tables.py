@@ -57,6 +57,18 @@ def test_a_first_session_run_that_stops_is_started_afresh(spark, tmp_path, monke
         assert build.refresh_session_table(spark, raw, [], target, DAY).count() == 2
 
 
+def test_a_swap_that_stopped_between_its_renames_is_completed(spark, tmp_path):
+    raw = frame(spark, [event("2024-01-05 12:00", "page_view", suffix="20240105")])
+    target = tmp_path / "sessions"
+    build.refresh_session_table(spark, raw, [], str(target), DAY)
+    target.rename(tmp_path / "sessions-next-1")
+    write_snapshot(spark.range(3), str(tmp_path / "sessions-before-1"))
+    write_snapshot(spark.range(3), str(tmp_path / "sessions-next-2"))  # stopped while it was written
+    # The shard has left the export, so a full build would lose the session.
+    assert build.refresh_session_table(spark, raw.limit(0), [], str(target), DAY).count() == 1
+    assert folder_names(spark, str(tmp_path)) == ["sessions", "sessions-before-1", "sessions-next-2"]
+
+
 def test_identity_and_profile_are_refreshed_in_place(spark, tmp_path):
     identity_path, profile_path = str(tmp_path / "identity"), str(tmp_path / "profile")
     rows = [event("2024-01-05 12:00", "page_view", login="A")]

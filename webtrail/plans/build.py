@@ -32,6 +32,7 @@ from webtrail.schemas import CHANNEL_REPORT_COLUMNS, SESSION_COLUMNS
 from webtrail.sources.shards import DEFAULT_START_DATE, scan_suffix_range
 from webtrail.sources.tables import (
     RunScratch,
+    finish_swap,
     new_version,
     newest_partition,
     read_table,
@@ -217,6 +218,7 @@ def refresh_session_table(
     a run that stopped part-way.
     """
     as_of = as_date(as_of)
+    finish_swap(spark, target)
     if backfill_day is not None:
         until = as_date(backfill_until) if backfill_until is not None else None
         window = backfill_window(as_date(backfill_day), pad, until)
@@ -291,6 +293,7 @@ def refresh_channel_report(
     after a stop part-way refreshes everything the stopped run meant to.
     """
     run = "report-run"
+    finish_swap(spark, target)
     pending = recorded_window(spark, target, run)
     if pending is not None and _finished(spark, target, run):
         pending = None

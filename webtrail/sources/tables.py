@@ -147,14 +147,33 @@ def clustered(df: DataFrame, partition_by: str, cluster_by: list[str] | None) ->
     return df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *(cluster_by or []))
 
 
+def finish_swap(spark: SparkSession, path: str) -> None:
+    """Put the new version in place if a swap stopped between its two renames.
+
+    The old version is only moved aside once the new one is complete, so a
+    missing table with both versions beside it is such a stop.
+    """
+    fs, current = _hadoop_path(spark, path.rstrip("/"))
+    if fs.exists(current):
+        return
+    folder, name = current.getParent().toString(), current.getName()
+    beside = folder_names(spark, folder)
+    for new in beside:
+        if new.startswith(f"{name}-next-") and f"{name}-before-{new.removeprefix(f'{name}-next-')}" in beside:
+            if not fs.rename(_hadoop_path(spark, f"{folder}/{new}")[1], current):
+                raise OSError(f"cannot move {new} to {path}")
+            return
+
+
 @contextmanager
 def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     """A folder for a new version of the table at `path`, swapped in when the block ends.
 
     Until then, and after an error, readers find the old table. The old version
     stays beside the new one as `<path>-before-<id>`, for its owner to remove. A
-    stop between the two renames leaves both complete, under those names.
+    stop between the two renames leaves both complete; `finish_swap` does the rest.
     """
+    finish_swap(spark, path)
     path, version = path.rstrip("/"), uuid.uuid4().hex[:12]
     fs, new = _hadoop_path(spark, f"{path}-next-{version}")
     try:
