@@ -3,6 +3,7 @@ NULL and empty texts, ties, copies, empty tables and columns with clashing names
 
 import os
 import re
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -150,6 +151,22 @@ def test_licences_come_from_the_nearest_directory(spark):
     assert found == {"LICENSE": "MIT", "a/b/LICENSE.txt": "Apache-2.0", "a/x.py": "MIT", "a/b/c/y.py": "Apache-2.0", "z.py": "Apache-2.0", None: None}
 
 
+def test_every_word_of_a_passage_weighs_by_its_files(spark):
+    ordinary, notice = "the work under way here today is for all of us", "Released under the MIT License today for all of us here"
+    texts = [f"{ordinary} w{n} x{n // 2}" for n in range(3000)] + [f"{notice} x7", f"{notice} w5 only"] + ["a released mit license"] * 60
+    rows = licenses.own_licences(spark.createDataFrame(list(enumerate(texts)), "n int, text string")).collect()
+    assert len(rows) == len(texts)
+    files = Counter(w for t in texts for w in set(t.lower().split()))
+    weights = lambda t: {w: np.log((len(texts) + 1) / (1 + files[w])) + 1 for w in t.lower().split()}
+    mit = weights("released under the mit license")
+    size = lambda v: np.sqrt(sum(x * x for x in v.values()))
+    for row in rows[3000:]:
+        own = weights(row["text"])
+        cosine = sum(x * own.get(w, 0) for w, x in mit.items()) / size(mit) / size(own)
+        assert row["similarity"] == pytest.approx(cosine)
+        assert row["own_licence"] == ("MIT" if cosine >= 0.7 else None)
+
+
 def test_the_labelled_sample_holds_the_lowest_hashes_of_each_label(spark):
     labels = spark.range(20_000).select(F.col("id").alias("doc_id"), (F.col("id") % 9 == 0).cast("int").alias("toxic"))
     hashed = labels.withColumn("h", F.xxhash64("doc_id")).collect()

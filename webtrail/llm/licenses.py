@@ -10,12 +10,16 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from webtrail.llm.batches import add_columns, texts_of
+from webtrail.llm.batches import map_batches, slices, texts_of, without
+from webtrail.sources.tables import RunScratch
 
 # Common notices of well-known licences, by SPDX identifier.
 NOTICES = {
@@ -45,6 +49,9 @@ NOTICES = {
 }
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 LEAST_COSINE = 0.7
+HINT = re.compile("(?i)licen|permi|free")
+#: A word in at most this share of the files is rare: its count is joined to the passages that hold it.
+RARE_SHARE = 0.001
 WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
 
 
@@ -55,58 +62,138 @@ def _words(text: str) -> list[str]:
 VOCABULARY = sorted({w for notices in NOTICES.values() for n in notices for w in _words(n)})
 
 
-def rarities(files: DataFrame, text: str = "text") -> tuple[dict[str, float], float]:
-    """Inverse document frequency of the notices' words over all files, and that of an unseen word."""
+def word_counts(files: DataFrame, text: str = "text") -> DataFrame:
+    """In how many files each word occurs. The row of the empty word counts all files."""
+    words = F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(WORD.pattern), F.lit(0))
+    word = F.explode(F.concat(F.array_distinct(words), F.array(F.lit("")))).alias("word")
+    return files.select(word).groupBy("word").agg(F.count(F.lit(1)).alias("files"))
 
-    words = F.regexp_extract_all(F.lower(F.col(text)), F.lit(WORD.pattern), F.lit(0))
-    known = F.array_intersect(words, F.array(*map(F.lit, VOCABULARY)))
-    rows = files.select(F.explode(F.concat(known, F.array(F.lit("")))).alias("word")) .groupBy("word").count().collect()
-    seen = {r["word"]: r["count"] for r in rows}
-    total = seen.pop("", 0) + 1
-    return {w: math.log(total / (1 + seen.get(w, 0))) + 1 for w in VOCABULARY}, math.log(total) + 1
+
+def passages(text: str) -> set[str]:
+    """The lines and paragraphs that may hold a notice."""
+    found = set(text.split("\n"))
+    if "\n\n" in text:
+        found |= set(text.split("\n\n"))
+    # Without a word for permission or licence no passage comes near a notice.
+    return {p for p in found if HINT.search(p)}
+
+
+@dataclass
+class Near:
+    """A passage's nearest notice. The cosine is `share` / sqrt(`size` + what the rare words add)."""
+
+    licence: str
+    share: float
+    size: float
+    rare: dict[str, int]
 
 
 class Matcher:
-    """Cosine of a passage to every notice. Words of no notice weigh as much as unseen ones."""
+    """Compares passages with every notice, as far as that needs no count of a rare word.
 
-    def __init__(self, rarity: dict[str, float], unseen: float):
-        self.rarity, self.unseen = rarity, unseen
-        self.notices = []
+    `counts` has the files of every word of the notices and of every word in more
+    than `most` files; any other word is rare.
+    """
+
+    def __init__(self, total: int, counts: dict[str, int], most: int):
+        rarity = lambda files: math.log((total + 1) / (1 + files)) + 1
+        self.rarity = {w: rarity(n) for w, n in counts.items()} | {w: rarity(counts.get(w, 0)) for w in VOCABULARY}
+        self.least, self.greatest = rarity(most), rarity(1)
+        self.notices: dict[str, list[tuple[int, float]]] = {}
+        self.names = []
         for name, notices in NOTICES.items():
             for notice in notices:
-                weights = {w: n * rarity[w] for w, n in Counter(_words(notice)).items()}
-                self.notices.append((name, weights, math.sqrt(sum(x * x for x in weights.values()))))
-
-    def best(self, passage: str) -> tuple[float, str]:
-        counts = Counter(_words(passage))
-        size = math.sqrt(sum((n * self.rarity.get(w, self.unseen)) ** 2 for w, n in counts.items()))
-        found = [(0.0, "")]
-        for name, weights, norm in self.notices:
-            dot = sum(x * counts[w] * self.rarity[w] for w, x in weights.items() if w in counts)
-            if dot:
-                found.append((dot / norm / size, name))
-        return max(found, key=lambda f: (f[0], f[1]))
+                weights = {w: n * self.rarity[w] for w, n in Counter(_words(notice)).items()}
+                norm = math.sqrt(sum(x * x for x in weights.values()))
+                for w, x in weights.items():
+                    self.notices.setdefault(w, []).append((len(self.names), x * self.rarity[w] / norm))
+                self.names.append(name)
+
+    def nearest(self, counts: dict[str, int]) -> Near | None:
+        shares = [0.0] * len(self.names)
+        size, rare = 0.0, {}
+        for word, n in counts.items():
+            if word not in self.rarity:
+                rare[word] = n
+                continue
+            size += (n * self.rarity[word]) ** 2
+            for at, x in self.notices.get(word, ()):
+                shares[at] += n * x
+        share, name = max(zip(shares, self.names, strict=True))
+        return Near(name, share, size, rare) if share else None
+
+    def candidates(self, text: str) -> list[Near]:
+        """The passages that can be the text's most similar one, whatever its rare words weigh."""
+        found = [near for p in passages(text) if (near := self.nearest(Counter(_words(p))))]
+        cosine = lambda near, weight: near.share / math.sqrt(
+            near.size + weight * weight * sum(n * n for n in near.rare.values())
+        )
+        sure = max((cosine(near, self.greatest) for near in found), default=0.0)
+        return [near for near in found if cosine(near, self.least) >= sure * (1 - 1e-9)]
+
+
+def _text_licences(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """The most similar notice of every text (_text, text) that comes near one: _text, _found (similarity, licence)."""
+    total = counts.where("word = ''").first()["files"]
+    most = max(1, int(total * RARE_SHARE))
+    # A file has so many words, so few words are in a fixed share of all files, however many there are.
+    common = counts.where((F.col("files") > most) | F.col("word").isin(VOCABULARY)).where("word != ''").collect()
+    known = {r["word"]: r["files"] for r in common}
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = Matcher(total, known, most)
+        for batch in slices(batches):
+            rows = []
+            for key, text in zip(batch.column("_text").to_pylist(), texts_of(batch, "text"), strict=True):
+                for at, near in enumerate(matcher.candidates(text)):
+                    # A passage without rare words gets one that no file has.
+                    rare = near.rare or {f"-{key}": 0}
+                    rows += [(key, at, near.licence, near.share, near.size, word, n) for word, n in rare.items()]
+            columns = zip(*rows, strict=True) if rows else [()] * len(schema)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=schema.names
+            )
+
+    schema = StructType.fromDDL(
+        "_text string, passage int, licence string, share double, size double, word string, n int"
+    )
+    types = [pa.string(), pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.string(), pa.int32()]
+    rarity = F.log((total + 1) / (1 + F.coalesce("files", F.lit(1)))) + 1
+    return (
+        map_batches(texts, compare, schema)
+        .distinct()
+        .join(counts, "word", "left")
+        .groupBy("_text", "passage", "licence", "share", "size")
+        .agg(F.sum(F.pow(F.col("n") * rarity, 2)).alias("more"))
+        .groupBy("_text")
+        .agg(F.max(F.struct((F.col("share") / F.sqrt(F.col("size") + F.col("more"))).alias("similarity"), "licence")).alias("_found"))
+    )
 
 
 def own_licences(files: DataFrame, text: str = "text") -> DataFrame:
-    """Add `own_licence` (NULL without a notice) and `similarity`, from every passage of the whole text."""
-    rarity, unseen = rarities(files, text)
-
-    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        matcher = Matcher(rarity, unseen)
-        names, scores = [], []
-        for one in texts_of(batch, text):
-            passages = set(one.split("\n"))
-            if "\n\n" in one:
-                passages |= set(one.split("\n\n"))
-            # Without a word for permission or licence no passage comes near a notice.
-            passages = [p for p in passages if re.search("(?i)licen|permi|free", p)]
-            score, name = max(map(matcher.best, passages), default=(0.0, ""))
-            names.append(name if score >= LEAST_COSINE else None)
-            scores.append(score)
-        return [pa.array(names, pa.string()), pa.array(scores, pa.float64())]
-
-    return add_columns(files, "own_licence string, similarity double", compute)
+    """Add `own_licence` (NULL without a notice) and `similarity`, from every passage of the whole text.
+
+    Every word weighs by the number of files that hold it. The licences found are
+    kept as a table in the shared work folder, which the result reads.
+    """
+    scratch = RunScratch(files.sparkSession)
+    key = F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
+    # A word of one file only needs no row: words without one are in one file.
+    counts = scratch.materialize(word_counts(files, text).where("files > 1 or word = ''"), "licence-words")
+    if counts.isEmpty():
+        found = files.sparkSession.createDataFrame([], "_text string, _found struct<similarity: double, licence: string>")
+    else:
+        texts = files.where(F.col(text).rlike(HINT.pattern)).select(key.alias("_text"), F.col(text).alias("text"))
+        found = scratch.materialize(_text_licences(texts, counts), "licence-texts")
+    scratch.discard(counts)
+    similarity = F.coalesce("_found.similarity", F.lit(0.0))
+    return (
+        without(files.withColumn("_text", key), ["own_licence", "similarity"])
+        .join(found, "_text", "left")
+        .withColumn("own_licence", F.when(similarity >= LEAST_COSINE, F.col("_found.licence")))
+        .withColumn("similarity", similarity)
+        .drop("_text", "_found")
+    )
 
 
 def scan(files: DataFrame, text: str = "text") -> DataFrame:
