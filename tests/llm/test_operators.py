@@ -3,6 +3,7 @@ NULL and empty texts, ties, copies, empty tables and columns with clashing names
 
 import os
 import re
+import textwrap
 from collections import Counter
 from itertools import combinations
 
@@ -167,6 +168,17 @@ def test_every_word_of_a_passage_weighs_by_its_files(spark):
         assert row["own_licence"] == ("MIT" if cosine >= 0.7 else None)
 
 
+def test_notices_wrapped_over_lines_are_found(spark):
+    rows = []
+    for name in ("MIT", "BSD-3-Clause", "GPL-3.0"):
+        lines = textwrap.wrap(licenses.NOTICES[name][1], 40)
+        for n, (end, lead) in enumerate([("\n", ""), ("\r\n", ""), ("\r", "# "), ("\n\n", "")]):
+            rows.append((f"{name}/{n}/LICENSE", end.join(lead + line for line in ["Copyright Example", *lines, "in other words"])))
+            rows.append((f"{name}/{n}/code.py", "code"))
+    found = licenses.scan(spark.createDataFrame(rows, "path string, text string")).collect()
+    assert len(found) == len(rows) and all(r["licence"] == r["path"].split("/")[0] for r in found)
+
+
 def test_the_labelled_sample_holds_the_lowest_hashes_of_each_label(spark):
     labels = spark.range(20_000).select(F.col("id").alias("doc_id"), (F.col("id") % 9 == 0).cast("int").alias("toxic"))
     hashed = labels.withColumn("h", F.xxhash64("doc_id")).collect()

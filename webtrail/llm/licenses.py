@@ -1,6 +1,6 @@
 """Which licence applies to each file of a source tree.
 
-Lines and paragraphs of every file are compared with licence notices by the
+Lines, runs of lines and paragraphs of every file are compared with licence notices by the
 cosine of their sparse TF-IDF vectors. A file without a notice of its own takes
 the licence of the nearest directory above it that holds a licence file.
 """
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -49,6 +50,7 @@ NOTICES = {
 }
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 LEAST_COSINE = 0.7
+LINE_END = re.compile("\r\n?")
 HINT = re.compile("(?i)licen|permi|free")
 #: A word in at most this share of the files is rare: its count is joined to the passages that hold it.
 RARE_SHARE = 0.001
@@ -60,6 +62,8 @@ def _words(text: str) -> list[str]:
 
 
 VOCABULARY = sorted({w for notices in NOTICES.values() for n in notices for w in _words(n)})
+KNOWN = frozenset(VOCABULARY)
+LONGEST_NOTICE = max(len(_words(n)) for notices in NOTICES.values() for n in notices)
 
 
 def word_counts(files: DataFrame, text: str = "text") -> DataFrame:
@@ -69,13 +73,34 @@ def word_counts(files: DataFrame, text: str = "text") -> DataFrame:
     return files.select(word).groupBy("word").agg(F.count(F.lit(1)).alias("files"))
 
 
-def passages(text: str) -> set[str]:
-    """The lines and paragraphs that may hold a notice."""
-    found = set(text.split("\n"))
-    if "\n\n" in text:
-        found |= set(text.split("\n\n"))
+def passages(text: str) -> list[dict[str, int]]:
+    """Word counts of the passages that may hold a notice: lines, paragraphs, and runs of adjacent lines.
+
+    A run's last line begins within the length of the longest notice, so some run
+    covers any notice, however it is wrapped. Lines without words do not end a run.
+    """
+    text = LINE_END.sub("\n", text)
     # Without a word for permission or licence no passage comes near a notice.
-    return {p for p in found if HINT.search(p)}
+    found = [Counter(_words(p)) for p in set(text.split("\n\n")) if "\n" in p and HINT.search(p)]
+    lines = [(words, bool(HINT.search(line))) for line in text.split("\n") if (words := _words(line))]
+    hints = [n for n, (_, hint) in enumerate(lines) if hint]
+    seen = set()
+    for start, (words, _) in enumerate(lines):
+        after = bisect_left(hints, start)
+        if after == len(hints):
+            break
+        # A run that begins or ends with a line without a notice's word is beaten by a shorter one.
+        if hints[after] - start > LONGEST_NOTICE or KNOWN.isdisjoint(words):
+            continue
+        run: list[str] = []
+        for end in range(start, len(lines)):
+            if len(run) >= LONGEST_NOTICE:
+                break
+            run += lines[end][0]
+            if end >= hints[after] and not KNOWN.isdisjoint(lines[end][0]) and (key := tuple(run)) not in seen:
+                seen.add(key)
+                found.append(Counter(run))
+    return found
 
 
 @dataclass
@@ -124,7 +149,7 @@ class Matcher:
 
     def candidates(self, text: str) -> list[Near]:
         """The passages that can be the text's most similar one, whatever its rare words weigh."""
-        found = [near for p in passages(text) if (near := self.nearest(Counter(_words(p))))]
+        found = [near for p in passages(text) if (near := self.nearest(p))]
         cosine = lambda near, weight: near.share / math.sqrt(
             near.size + weight * weight * sum(n * n for n in near.rare.values())
         )
