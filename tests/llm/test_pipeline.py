@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from webtrail.llm import mixing
 
 WORDS = "over the old stone bridge a quiet river runs down to wide and sunny green valley below distant hills".split()
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, position string"
@@ -40,6 +41,19 @@ def test_clean_documents_pass_and_toxic_ones_and_copies_go(spark, tmp_path):
     assert docs.where(~F.col("round_trip")).count() == 0
 
 
+def test_tokens_keep_the_order_of_the_mix(spark, tmp_path):
+    rows = [(n, prose(n) * (1 + n // 100), "en", "web" if n % 3 else "books", None, None) for n in range(600)]
+    docs = spark.createDataFrame(rows, DOCS)
+    order = [r.doc_id for r in mixing.mix(docs).orderBy("position").collect()]
+    # Several files of growing size, which Spark reads largest first.
+    place = F.udf(order.index, "int")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").withColumn("_at", place("doc_id"))
+    mixed.repartitionByRange(6, "_at").sortWithinPartitions("_at").drop("_at").write.parquet(str(tmp_path / "mixed"))
+    tokens = corpus_pipeline.tokenize(spark, spark.read.parquet(str(tmp_path / "mixed")), "").collect()
+    assert [r.doc_id for r in sorted(tokens, key=lambda r: r.position)] == order
+    assert sorted(r.position for r in tokens) == list(range(600))
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     spark.createDataFrame([], DOCS).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
