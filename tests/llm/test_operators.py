@@ -117,6 +117,12 @@ def test_disguised_words_are_restored_and_scored(spark):
     model = toxicity.fit(df.drop("toxic"), df.select("doc_id", "toxic"), F.lit(True))
     assert toxicity.restore(model, "you bl0ckh3ad") == "you blockhead"
     assert toxicity.restore(model, "b.l.o.c.k.h.e.a.d") == "blockhead"
+    sentence = "the river runs down to the old blockhead below the bridge"
+    for times in (1, 40):
+        spelled = " ".join(" ".join([sentence] * times).replace(" ", ""))
+        assert toxicity.restore(model, spelled).split() == sentence.split() * times
+        assert toxicity.score(model, toxicity.restore(model, spelled)) >= 0.5
+    assert toxicity.restore(model, f"bl{'o' * 5000}ckhead") == "blockhead"
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "a bl0ckhead"), (4, "a gardener")], "doc_id long, text string")
     assert {r["doc_id"]: r["predicted"] for r in toxicity.rate(odd, model).collect()} == {1: 0, 2: 0, 3: 1, 4: 0}
 

@@ -34,8 +34,10 @@ SUSPECT = re.compile(
 )
 JOINED = re.compile(rf"[\w{SIGNS}]+")
 SPACED = re.compile(rf"[^\W_](?:[{GAPS}][^\W_](?![^\W_]))+")
-#: Longer runs of signs are keys or junk, not disguised words; they stay as they are.
-LONGEST_WORD = 60
+#: Restored stretches up to this length are remembered; longer ones hardly come twice.
+REMEMBERED = 60
+#: After so many signs, what lies half as many letters back is settled, so that long stretches need little memory.
+SETTLED_AFTER = 256
 #: Log costs of the channel: a sign for a letter, a repeated letter, a gap inside a word.
 SIGN_COST, REPEAT_COST, GAP_COST = -1.0, -0.7, -0.3
 UNSEEN = -9.0
@@ -93,22 +95,30 @@ def restore_word(model: Model, disguised: str) -> str:
     known = model.restored.get(disguised)
     if known is not None:
         return known
+    done = []
     paths = {"  ": (0.0, "")}
-    for sign in disguised.lower():
+    for at, sign in enumerate(disguised.lower(), 1):
         new: dict[str, tuple[float, str]] = {}
         for state, (score, text) in paths.items():
             for letter, cost in _ways(sign, state):
                 if letter == " " and state[-1] == " ":
                     continue
                 total = score + cost + (model.trigrams.get(state + letter, UNSEEN) if letter else 0.0)
-                after = (state + letter)[-2:]
+                # The model knows words from their beginning, which follows two blanks.
+                after = "  " if letter == " " else (state + letter)[-2:]
                 if after not in new or total > new[after][0]:
                     new[after] = (total, text + letter)
         paths = new or paths
-    best = max((s + model.trigrams.get(state + " ", UNSEEN), t) for state, (s, t) in paths.items())[1]
-    if len(model.restored) > 200_000:
-        model.restored.clear()
-    model.restored[disguised] = best
+        if at % SETTLED_AFTER == 0:
+            settled = max(paths.values())[1][: -SETTLED_AFTER // 2]
+            done.append(settled)
+            paths = {k: (s, t[len(settled) :]) for k, (s, t) in paths.items() if t.startswith(settled)}
+    ended = lambda state: 0.0 if state[-1] == " " else model.trigrams.get(state + " ", UNSEEN)
+    best = "".join([*done, max((s + ended(state), t) for state, (s, t) in paths.items())[1]])
+    if len(disguised) <= REMEMBERED:
+        if len(model.restored) > 200_000:
+            model.restored.clear()
+        model.restored[disguised] = best
     return best
 
 
@@ -125,9 +135,8 @@ def restore(model: Model, text: str) -> str:
                 start -= 1
             stretch = JOINED.match(text, start)
         end = stretch.end() if stretch else found.end()
-        if end - start <= LONGEST_WORD:
-            out += [text[done:start], restore_word(model, text[start:end])]
-            done = end
+        out += [text[done:start], restore_word(model, text[start:end])]
+        done = end
         found = SUSPECT.search(text, max(end, found.start() + 1)) if end < limit else None
     return "".join([*out, text[done:]])
 
