@@ -127,6 +127,15 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert {r["doc_id"]: r["predicted"] for r in toxicity.rate(odd, model).collect()} == {1: 0, 2: 0, 3: 1, 4: 0}
 
 
+def test_signs_at_the_end_of_a_word_are_restored(spark):
+    # Made-up insults in made-up texts.
+    rows = [(n, " ".join([WORDS[n % 18], "troll" if n % 2 else "gardener", *WORDS[n % 7 :]]), n % 2) for n in range(80)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(df.drop("toxic"), df.select("doc_id", "toxic"), F.lit(True))
+    assert toxicity.restore(model, "a tro11, tro1l! old bridge! river2") == "a troll, troll! old bridge! river2"
+    assert toxicity.score(model, toxicity.restore(model, "you tro11")) >= 0.5
+
+
 def test_mix_stays_within_a_block_of_its_weights(spark):
     slots = mixing.shares({"a": 5.0, "b": 3.0, None: 0.01}, 40)
     plan = mixing.cycle_plan(slots)

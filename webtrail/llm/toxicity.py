@@ -27,10 +27,10 @@ DISGUISES = {
 }
 SIGNS = re.escape("".join(DISGUISES))
 GAPS = r" ._\-"
-# Where a disguise may be: a sign before a letter, a letter three times in a
+# Where a disguise may be: a sign beside a letter, a letter three times in a
 # row, or three single letters with gaps between them.
 SUSPECT = re.compile(
-    rf"[{SIGNS}](?=[^\W\d_])|([^\W\d_])\1\1|(?<![^\W_])[^\W_][{GAPS}][^\W_][{GAPS}][^\W_](?![^\W_])"
+    rf"[{SIGNS}](?=[^\W\d_])|(?<=[^\W\d_])[{SIGNS}]|([^\W\d_])\1\1|(?<![^\W_])[^\W_][{GAPS}][^\W_][{GAPS}][^\W_](?![^\W_])"
 )
 JOINED = re.compile(rf"[\w{SIGNS}]+")
 SPACED = re.compile(rf"[^\W_](?:[{GAPS}][^\W_](?![^\W_]))+")
@@ -40,6 +40,8 @@ REMEMBERED = 60
 SETTLED_AFTER = 256
 #: Log costs of the channel: a sign for a letter, a repeated letter, a gap inside a word.
 SIGN_COST, REPEAT_COST, GAP_COST = -1.0, -0.7, -0.3
+#: Log cost of a sign that follows a word and stands for itself; an exclamation mark often does.
+PLAIN_COST = dict.fromkeys(DISGUISES, -5.0) | {"!": 0.0}
 UNSEEN = -9.0
 
 #: Labelled texts that training reads at most, toxic and clean; and terms it keeps at most.
@@ -91,15 +93,25 @@ def restore_word(model: Model, disguised: str) -> str:
     """The most likely clean text of one disguised stretch (Viterbi over its lattice).
 
     A state is the last two characters; of the ways into a state the best one stays.
+    Signs after the last letter may also stand for themselves, and then end the word.
     """
     known = model.restored.get(disguised)
     if known is not None:
         return known
     done = []
     paths = {"  ": (0.0, "")}
-    for at, sign in enumerate(disguised.lower(), 1):
+    signs = disguised.lower()
+    ended = lambda state: 0.0 if state[-1] == " " else model.trigrams.get(state + " ", UNSEEN)
+    last_letter = len(signs.rstrip("".join(DISGUISES)))
+    for at, sign in enumerate(signs, 1):
         new: dict[str, tuple[float, str]] = {}
         for state, (score, text) in paths.items():
+            if at > last_letter:
+                total = score + PLAIN_COST[sign] + ended(state)
+                if "  " not in new or total > new["  "][0]:
+                    new["  "] = (total, text + sign)
+                if state == "  ":
+                    continue
             for letter, cost in _ways(sign, state):
                 if letter == " " and state[-1] == " ":
                     continue
@@ -113,7 +125,6 @@ def restore_word(model: Model, disguised: str) -> str:
             settled = max(paths.values())[1][: -SETTLED_AFTER // 2]
             done.append(settled)
             paths = {k: (s, t[len(settled) :]) for k, (s, t) in paths.items() if t.startswith(settled)}
-    ended = lambda state: 0.0 if state[-1] == " " else model.trigrams.get(state + " ", UNSEEN)
     best = "".join([*done, max((s + ended(state), t) for state, (s, t) in paths.items())[1]])
     if len(disguised) <= REMEMBERED:
         if len(model.restored) > 200_000:
