@@ -72,6 +72,13 @@ def test_languages_on_held_out_texts(docs):
     assert {r["lang_pred"] for r in langid.identify(docs, None).collect()} == {"und"}
 
 
+def test_copies_take_one_place_in_the_language_sample(spark):
+    texts = [f"{WORDS[n % 18]} {n}" for n in range(langid.TEXTS_PER_LANGUAGE + 50)]
+    df = spark.createDataFrame([(t, "en") for t in texts * 3], "text string, lang string")
+    sample = [r["text"] for r in langid.training_texts(df, F.lit(True)).collect()]
+    assert len(sample) == len(set(sample)) == langid.TEXTS_PER_LANGUAGE
+
+
 def test_quality_counts(docs):
     rows = {r["doc_id"]: r for r in quality.judge(docs).collect()}
     assert len(rows) == docs.count()

@@ -180,22 +180,30 @@ def predict(model: Model, texts: list[str]) -> np.ndarray:
 def training_texts(docs: DataFrame, usable: Column, text: str = "text", lang: str = "lang") -> DataFrame:
     """A bounded sample of labelled texts: slices from anywhere in a text, the same on every run.
 
-    At most TEXTS_PER_LANGUAGE texts per language, chosen by a hash of the text.
+    At most TEXTS_PER_LANGUAGE different texts per language, chosen by a hash of the text.
     """
     body = F.col(text)
     order = F.xxhash64(body)
     start = F.pmod(order, F.greatest(F.length(body) - SLICE_CHARS, F.lit(1))) + 1
-    # The limit on the row number reaches the scan tasks, so few rows are shuffled.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("_order", "text"))
-    return (
-        docs.where(usable & F.col(lang).isNotNull() & body.rlike(r"\p{L}"))
-        .select(
-            F.col(lang).alias("lang"),
-            F.substring(body, start.cast("int"), F.lit(SLICE_CHARS)).alias("text"),
-            order.alias("_order"),
-        )
+    labelled = docs.where(usable & F.col(lang).isNotNull() & body.rlike(r"\p{L}")).select(
+        F.col(lang).alias("lang"),
+        F.substring(body, start.cast("int"), F.lit(SLICE_CHARS)).alias("text"),
+        order.alias("_order"),
+    )
+    # Copies share a hash and count once. The limit on the row number reaches the tasks before the ranking.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("_order"))
+    chosen = (
+        labelled.select("lang", "_order")
+        .distinct()
         .withColumn("_rank", rank)
         .where(F.col("_rank") <= TEXTS_PER_LANGUAGE)
+        .drop("_rank")
+    )
+    # At most TEXTS_PER_LANGUAGE rows per language, so this side is safe to broadcast.
+    return (
+        labelled.join(F.broadcast(chosen), ["lang", "_order"])
+        .distinct()
+        .orderBy("lang", "_order", "text")
         .select("lang", "text")
     )
 
