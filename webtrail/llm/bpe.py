@@ -41,12 +41,14 @@ LATIN_SPLIT_PATTERN = (
 NOT_LATIN = re.compile("[\x1c-\x1f\xb2\xb3\xb9\xbc-\xbe\u0250-\U0010ffff]")
 #: Texts are split into words in pieces of at least this many characters.
 PIECE_CHARS = 1 << 16
-#: Encoded words remembered per Python process, in each of two generations.
-REMEMBERED_WORDS = 220_000
+#: Bytes of encoded words remembered per Python process, in each of two generations.
+REMEMBERED_BYTES = 24 << 20
+#: What an entry takes besides its characters and tokens.
+ENTRY_BYTES = 160
 #: The encoder's state after this many bytes of a word is remembered too.
-HEAD_BYTES, REMEMBERED_HEADS = 9, 80_000
+HEAD_BYTES, REMEMBERED_HEADS = 9, 60_000
 #: Tests of token pairs remembered.
-REMEMBERED_PAIRS = 400_000
+REMEMBERED_PAIRS = 250_000
 
 NEVER = 1 << 60
 
@@ -214,6 +216,7 @@ class RememberedWords(dict):
         super().__init__()
         self.merges = merges
         self.older: dict[str, bytes] = {}
+        self.held = 0
         self.heads: dict[bytes, tuple[tuple[int, ...], tuple[int, ...]]] = {}
 
     def __missing__(self, word: str) -> bytes:
@@ -228,13 +231,14 @@ class RememberedWords(dict):
                 ids = [token]
             packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(word) <= 64:
-            if len(self) >= REMEMBERED_WORDS:
+            if self.held >= REMEMBERED_BYTES:
                 self.older = dict(self)
                 self.clear()
+                self.held = 0
             self[word] = packed
+            self.held += ENTRY_BYTES + len(word) + len(packed)
         return packed
 
-
     def _after_head(self, head: bytes) -> WordEncoder:
         """An encoder that has read `head`, which many words share."""
         encoder = WordEncoder(self.merges)
@@ -357,3 +361,28 @@ def decode(
         return [pa.array([decode_one(p or b"") for p in batch.column(ids).to_pylist()], pa.string())]
 
     return add_columns(df, f"`{text}` string", compute)
+
+
+def round_trip(
+    df: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "token_ids", decoded: str | None = "decoded"
+) -> DataFrame:
+    """Encode every text and decode its tokens again, in one Python step.
+
+    Adds what `encode` adds, the text of the tokens in `decoded`, and `exact`: whether
+    that is the text given. With `decoded` None the text stays out of the result.
+    A NULL text counts as the empty one.
+    """
+
+    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        texts = texts_of(batch, text)
+        packed = list(map(tokenizer(tokenizer_json).encode, texts))
+        back = list(map(decoder(tokenizer_json).decode, packed))
+        columns = [
+            pa.array(packed, pa.binary()),
+            pa.array([len(p) // 4 for p in packed], pa.int64()),
+            pa.array([a == b for a, b in zip(texts, back, strict=True)], pa.bool_()),
+        ]
+        return columns + ([pa.array(back, pa.string())] if decoded else [])
+
+    extra = f", `{decoded}` string" if decoded else ""
+    return add_columns(df, f"`{ids}` binary, n_tokens bigint, exact boolean{extra}", compute)

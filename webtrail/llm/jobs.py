@@ -61,9 +61,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens per document, with digests of the token ids and of the text decoded from them."""
-    vocabulary = tokenizer_file()
-    encoded = bpe.encode(table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary).drop("text")
-    return bpe.decode(encoded, vocabulary).select(
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.round_trip(docs, tokenizer_file()).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
