@@ -6,9 +6,6 @@ written as Parquet and read again as the next stage's input.
 
 from __future__ import annotations
 
-import re
-from itertools import accumulate
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,39 +35,19 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put the documents in the order in which training reads them."""
-    return mixing.mix(docs).orderBy("position").select(*docs.columns)
-
-
-def in_written_order(spark: SparkSession, stored: DataFrame) -> DataFrame:
-    """Give every row of a table read from Parquet its `position` in the order in which it was written.
+    """Put the documents in the order in which training reads them.
 
-    Spark reads files by size, but numbers them by task when it writes them.
+    Two columns follow those of the documents: `position` in the mix, and whether the
+    mix is still `on_target` there. Columns of these names are replaced.
     """
-    rows = stored.select(
-        *[F.col(f"`{c}`") for c in stored.columns if c.lower() != "position"],
-        F.col("_metadata.file_name").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
-    )
-    # One row per file of the table.
-    sizes = {r["_file"]: r["count"] for r in rows.groupBy("_file").count().collect()}
-    names = sorted(sizes, key=lambda name: [int(n) for n in re.search(r"^part-(\d+)-.*-c(\d+)", name).groups()])
-    starts = accumulate((sizes[name] for name in names), initial=0)
-    files = spark.createDataFrame(list(zip(names, starts, strict=False)), "_file string, _start bigint")
-    return (
-        rows.join(F.broadcast(files), "_file")
-        .withColumn("position", F.col("_start") + F.col("_row"))
-        .drop("_file", "_row", "_start")
-    )
+    return mixing.mix(docs).orderBy("position")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, its `position` in the mix, and whether the ids decode to its text."""
-    vocabulary = jobs.tokenizer_file()
-    placed = in_written_order(spark, docs.select("doc_id", "source", "lang", "text"))
-    decoded = bpe.decode(bpe.encode(placed, vocabulary), vocabulary)
-    exact = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return decoded.select("position", "doc_id", "source", "lang", "token_ids", "n_tokens", exact.alias("round_trip"))
+    """Token ids of every document, its place in the mix, and whether the ids decode to its text."""
+    placed = docs.select("position", "on_target", "doc_id", "source", "lang", "text")
+    tokens = bpe.round_trip(placed, jobs.tokenizer_file(), decoded=None)
+    return tokens.drop("text").withColumnRenamed("exact", "round_trip")
 
 
 STAGES = [
