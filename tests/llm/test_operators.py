@@ -37,6 +37,8 @@ def test_tokens_equal_the_library_and_decode_exactly(docs):
         assert back.decode(ours.encode(text)) == library.decode(ids, skip_special_tokens=False)
     rows = bpe.decode(bpe.encode(docs, jobs.tokenizer_file()), jobs.tokenizer_file()).collect()
     assert all(r["decoded"] == (r["text"] or "") and r["score"] == "clash" for r in rows)
+    once = bpe.round_trip(docs, jobs.tokenizer_file()).drop("exact")
+    assert sorted(once.collect(), key=lambda r: r["doc_id"]) == sorted(rows, key=lambda r: r["doc_id"])
 
 
 def test_patterns_find_what_plain_expressions_find():
@@ -46,6 +48,37 @@ def test_patterns_find_what_plain_expressions_find():
     ]
 
 
+def test_patterns_equal_the_plain_expressions_on_random_strings():
+    plain = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(?:\.[0-9]+){3}",
+        "card": r"[0-9](?:[ -]?[0-9])+", "phone": r"\+[0-9][ ().0-9-]+[0-9]",
+    }
+
+    def right(kind, found):
+        digits = [int(c) for c in found if c.isdigit()]
+        if kind == "ip":
+            return all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) < 256 for p in found.split("."))
+        if kind == "card":
+            doubled = [d if n % 2 == 0 else (2 * d if d < 5 else 2 * d - 9) for n, d in enumerate(reversed(digits))]
+            return 12 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
+
+    rng = np.random.default_rng(8)
+    texts = ["".join(rng.choice(list("0123456789" + signs), rng.integers(1, 60))) for signs in ("..", "@a.b", " -", "+ ().") for _ in range(4000)]
+    texts += [f"1.2.3.{'0' * 5000}", f"1.2.3.{'0' * 5000}255 ", f"{'0' * 9000}.1.1.256", "9" * 6000]
+    for text in texts:
+        spans = [(k, m.start(), m.end()) for k, p in plain.items() for m in re.finditer(p, text) if right(k, m[0])]
+        assert pii.pattern_spans(text) == sorted(spans, key=lambda s: (s[1], pii.KINDS.index(s[0])))
+
+
+def test_carrier_texts_are_few_and_different(spark):
+    texts = [f"{WORDS[n % 18]} {n}" for n in range(pii.CARRIER_TEXTS + 50)] + ["one copied text"] * 2000
+    df = spark.createDataFrame([(t,) for t in [*texts, None, ""]], "text string")
+    sample = [r["text"] for r in pii.carrier_texts(df).collect()]
+    assert len(sample) == len(set(sample)) == pii.CARRIER_TEXTS
+    assert pii.carrier_texts(df.limit(0)).count() == 0
+
+
 def test_network_adds_spans_and_skipped_windows_lose_none(docs):
     model = pii.train(pii.labelled_examples([]))
     held_out = pii.labelled_examples([], seed=5)[:300]

@@ -29,7 +29,10 @@ def test_clean_documents_pass_and_toxic_ones_and_copies_go(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
         before, docs = docs, spark.read.parquet(str(tmp_path / name))
-        if name != "tokens":
+        if name == "source_mix":
+            # The documents' own column `position` gives way to the place in the mix.
+            assert docs.columns == [c for c in before.columns if c != "position"] + ["position", "on_target"]
+        elif name != "tokens":
             assert docs.columns == before.columns
         if name == "personal_data":
             masked = docs.where("doc_id = 103").first()
@@ -41,17 +44,14 @@ def test_clean_documents_pass_and_toxic_ones_and_copies_go(spark, tmp_path):
     assert docs.where(~F.col("round_trip")).count() == 0
 
 
-def test_tokens_keep_the_order_of_the_mix(spark, tmp_path):
-    rows = [(n, prose(n) * (1 + n // 100), "en", "web" if n % 3 else "books", None, None) for n in range(600)]
+def test_tokens_keep_their_place_in_the_mix(spark, tmp_path):
+    rows = [(n, prose(n) * (1 + n // 100), "en", "web" if n % 30 else "books", None, None) for n in range(600)]
     docs = spark.createDataFrame(rows, DOCS)
-    order = [r.doc_id for r in mixing.mix(docs).orderBy("position").collect()]
-    # Several files of growing size, which Spark reads largest first.
-    place = F.udf(order.index, "int")
-    mixed = corpus_pipeline.mix_sources(spark, docs, "").withColumn("_at", place("doc_id"))
-    mixed.repartitionByRange(6, "_at").sortWithinPartitions("_at").drop("_at").write.parquet(str(tmp_path / "mixed"))
+    places = {r.doc_id: (r.position, r.on_target) for r in mixing.mix(docs).collect()}
+    corpus_pipeline.mix_sources(spark, docs, "").write.parquet(str(tmp_path / "mixed"))
     tokens = corpus_pipeline.tokenize(spark, spark.read.parquet(str(tmp_path / "mixed")), "").collect()
-    assert [r.doc_id for r in sorted(tokens, key=lambda r: r.position)] == order
-    assert sorted(r.position for r in tokens) == list(range(600))
+    assert {r.doc_id: (r.position, r.on_target) for r in tokens} == places
+    assert {r.on_target for r in tokens} == {True, False}
 
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):

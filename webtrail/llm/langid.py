@@ -12,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from webtrail.llm.batches import add_columns, texts_of
+from webtrail.llm.samples import lowest_hashes
 
 #: Bytes the network reads at a time, when training and when predicting.
 TRAIN_BYTES, WINDOW_BYTES = 48, 160
@@ -190,15 +191,7 @@ def training_texts(docs: DataFrame, usable: Column, text: str = "text", lang: st
         F.substring(body, start.cast("int"), F.lit(SLICE_CHARS)).alias("text"),
         order.alias("_order"),
     )
-    # Copies share a hash and count once. The limit on the row number reaches the tasks before the ranking.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("_order"))
-    chosen = (
-        labelled.select("lang", "_order")
-        .distinct()
-        .withColumn("_rank", rank)
-        .where(F.col("_rank") <= TEXTS_PER_LANGUAGE)
-        .drop("_rank")
-    )
+    chosen = lowest_hashes(labelled, "_order", TEXTS_PER_LANGUAGE, "lang")
     # At most TEXTS_PER_LANGUAGE rows per language, so this side is safe to broadcast.
     return (
         labelled.join(F.broadcast(chosen), ["lang", "_order"])

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from webtrail.llm.batches import add_columns, texts_of
+from webtrail.llm.samples import lowest_hashes
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
@@ -58,6 +59,12 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(doubled)) % 10 == 0
 
 
+def _byte(digits: str) -> bool:
+    """Whether a run of digits, however many zeros lead it, is at most 255."""
+    digits = digits.lstrip("0")
+    return len(digits) < 3 or len(digits) == 3 and digits <= "255"
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Spans in usual notation, by start, then in the order of KINDS.
 
@@ -66,7 +73,7 @@ def pattern_spans(text: str) -> list[Span]:
     """
     spans = list(_emails(text))
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        if all(map(_byte, m[0].split("."))):
             spans.append(("ip", m.start(), m.end()))
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
@@ -351,19 +358,16 @@ def labelled_examples(carriers: list[str], seed: int = 3) -> list[tuple[str, lis
 
 
 def carrier_texts(docs: DataFrame, text: str = "text") -> DataFrame:
-    """A bounded sample of slices from anywhere in the texts, the same on every run."""
+    """A bounded sample of slices from anywhere in the texts, the same on every run; copies count once."""
     body = F.col(text)
     order = F.xxhash64(body)
     start = F.pmod(order, F.greatest(F.length(body) - CARRIER_CHARS, F.lit(1))) + 1
-    return (
-        docs.where(F.length(body) > 0)
-        .select(
-            F.substring(body, start.cast("int"), F.lit(CARRIER_CHARS)).alias("text"), order.alias("_order")
-        )
-        .orderBy("_order", "text")
-        .limit(CARRIER_TEXTS)
-        .select("text")
+    slices = docs.where(F.length(body) > 0).select(
+        F.substring(body, start.cast("int"), F.lit(CARRIER_CHARS)).alias("text"), order.alias("_order")
     )
+    # At most CARRIER_TEXTS rows, so this side is safe to broadcast.
+    chosen = F.broadcast(lowest_hashes(slices, "_order", CARRIER_TEXTS))
+    return slices.join(chosen, "_order").distinct().orderBy("_order", "text").select("text")
 
 
 def fit(docs: DataFrame, text: str = "text") -> Model:
