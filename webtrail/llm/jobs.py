@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from webtrail.llm import bpe, langid, minhash, mixing, neighbours, pii, quality, toxicity
+from webtrail.llm import bpe, centroids, langid, minhash, mixing, neighbours, pii, quality, rules, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -91,3 +91,22 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their word shingles."""
     return minhash.near_duplicates(table(spark, data_dir, "documents"), 85)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality per document. A third of the documents is never learnt from."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _fold(3) == 1
+    model = rules.fit(docs, table(spark, data_dir, "labels"), ~held_out)
+    return rules.rate(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings of 64 finite components in 8 clusters, in steps of 1/1024."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = table(spark, data_dir, "embeddings").where(finite).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(1024 * x.cast("double"))).alias("vector")
+    )
+    found = centroids.cluster(vectors, 64, seed=3)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
