@@ -3,6 +3,7 @@
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from events import event, frame
@@ -40,3 +41,24 @@ def test_only_the_wanted_shard_folders_are_opened(spark, tmp_path):
     assert sorted(r.table_suffix for r in export.collect()) == ["20240110", "20240111"]
     assert read_export(spark, str(tmp_path), first="2024-02-01").count() == 0
     assert newest_shard_day(spark, str(tmp_path)) == dt.date(2024, 1, 11)
+
+
+def test_shard_names_are_read_back_exactly(spark, tmp_path):
+    """Suffixes with signs that folder names cannot hold; several files per shard; rows repeated."""
+    names = ["20240110", "intraday_20240110", "20240110/b c", "x%25y", "p+q", "ü=1"]
+    rows = frame(spark, [event("2024-01-10 10:00", "page_view", suffix=name) for name in names for _ in range(6)])
+    rows.repartition(3).write.partitionBy("table_suffix").parquet(str(tmp_path / "shards"))
+    for folder in list((tmp_path / "shards").glob("table_suffix=*")):
+        folder.rename(folder.with_name(folder.name.replace("table_suffix=", "events_")))
+    read = lambda **days: sorted(r.table_suffix for r in read_export(spark, str(tmp_path / "shards"), **days).collect())
+    assert read() == sorted(names * 6)
+    assert read(first="2024-01-10", last="2024-01-11") == ["20240110"] * 6 + ["20240110/b c"] * 6
+
+
+def test_an_unreadable_file_counts_only_inside_the_window(spark, tmp_path):
+    for day in ("20240110", "20240111"):
+        frame(spark, [event("2024-01-10 10:00", "page_view")]).drop("table_suffix").write.parquet(str(tmp_path / f"events_{day}"))
+    (tmp_path / "events_20240111" / "part-9.parquet").write_text("made up, not a table")
+    assert read_export(spark, str(tmp_path), first="2024-01-09", last="2024-01-10").count() == 1
+    with pytest.raises(Exception, match="part-9"):
+        read_export(spark, str(tmp_path), first="2024-01-10", last="2024-01-11").collect()

@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 from webtrail.functions.channels import ChannelClause
 from webtrail.functions.timeutil import as_date
 from webtrail.operators.customers import customer_profile
+from webtrail.operators.history import TRACKED, merge_snapshot
 from webtrail.operators.identity import device_owner, identity_edges, identity_graph, stitch_sessions
+from webtrail.operators.quality import Assertion, assertion_report
 from webtrail.operators.reports import channel_daily
 from webtrail.operators.sessions import build_sessions, session_inputs
 from webtrail.operators.staging import stage_events
@@ -32,12 +34,13 @@ from webtrail.schemas import CHANNEL_REPORT_COLUMNS, SESSION_COLUMNS
 from webtrail.sources.shards import DEFAULT_START_DATE, scan_suffix_range
 from webtrail.sources.tables import (
     RunScratch,
-    finish_swap,
+    current_version,
     new_version,
     newest_partition,
     read_table,
     read_text,
     replace_partitions,
+    table_exists,
     write_new,
     write_snapshot,
     write_text,
@@ -76,9 +79,9 @@ def _daily_run(as_of: dt.date) -> str:
     return f"sessions-daily-{as_of.isoformat()}"
 
 
-def _record_path(target: str, run: str) -> str:
+def _record_path(spark: SparkSession, target: str, run: str) -> str:
     # Folders starting with '_' are invisible to Parquet readers of the table.
-    return f"{target.rstrip('/')}/_runs/{run}.json"
+    return f"{current_version(spark, target)}/_runs/{run}.json"
 
 
 def recorded_window(spark: SparkSession, target: str, run: str) -> RunWindow | None:
@@ -91,7 +94,7 @@ def recorded_window(spark: SparkSession, target: str, run: str) -> RunWindow | N
     The window is recorded before the first write, and a rerun of the same
     run reads the same shards and replaces the same days.
     """
-    text = read_text(spark, _record_path(target, run))
+    text = read_text(spark, _record_path(spark, target, run))
     if not text:
         return None
     record = json.loads(text)
@@ -101,7 +104,7 @@ def recorded_window(spark: SparkSession, target: str, run: str) -> RunWindow | N
 
 
 def record_window(spark: SparkSession, target: str, run: str, window: RunWindow) -> None:
-    write_text(spark, _record_path(target, run), json.dumps(_window_record(window, False)))
+    write_text(spark, _record_path(spark, target, run), json.dumps(_window_record(window, False)))
 
 
 def _window_record(window: RunWindow, finished: bool) -> dict:
@@ -118,7 +121,7 @@ def _window_record(window: RunWindow, finished: bool) -> dict:
 
 
 def finish_run(spark: SparkSession, target: str, run: str, window: RunWindow) -> None:
-    write_text(spark, _record_path(target, run), json.dumps(_window_record(window, True)))
+    write_text(spark, _record_path(spark, target, run), json.dumps(_window_record(window, True)))
 
 
 def sessions_from_events(
@@ -218,7 +221,6 @@ def refresh_session_table(
     a run that stopped part-way.
     """
     as_of = as_date(as_of)
-    finish_swap(spark, target)
     if backfill_day is not None:
         until = as_date(backfill_until) if backfill_until is not None else None
         window = backfill_window(as_date(backfill_day), pad, until)
@@ -293,7 +295,6 @@ def refresh_channel_report(
     after a stop part-way refreshes everything the stopped run meant to.
     """
     run = "report-run"
-    finish_swap(spark, target)
     pending = recorded_window(spark, target, run)
     if pending is not None and _finished(spark, target, run):
         pending = None
@@ -322,9 +323,17 @@ def refresh_channel_report(
     return read_table(spark, target).select(*CHANNEL_REPORT_COLUMNS)
 
 
+def _check_customers(table: DataFrame) -> None:
+    """Raise if a customer id is missing or comes twice."""
+    checks = [Assertion("customers", "customer_id", test) for test in ("not_null", "unique")]
+    failed = [r.test for r in assertion_report({"customers": table}, checks).where("failures > 0").collect()]
+    if failed:
+        raise ValueError(f"customer_id fails {', '.join(failed)}; the new version is not published")
+
+
 def refresh_identity(spark: SparkSession, sessions: DataFrame, target: str) -> DataFrame:
     """Rebuild the identity graph at `target` from a session table."""
-    write_snapshot(identity_graph(sessions), target)
+    write_snapshot(identity_graph(sessions), target, check=_check_customers)
     return read_table(spark, target)
 
 
@@ -336,10 +345,62 @@ def refresh_profile(
     Recency and activity are measured against the run day `as_of`.
     """
     stitched = stitch_sessions(sessions, device_owner(identity_edges(identity)))
-    write_snapshot(customer_profile(stitched, as_date(as_of)), target)
+    write_snapshot(customer_profile(stitched, as_date(as_of)), target, check=_check_customers)
+    return read_table(spark, target)
+
+
+@dataclass(frozen=True)
+class KeptTables:
+    """Paths of the four tables that a daily run keeps up to date."""
+
+    sessions: str
+    channel_report: str
+    identity: str
+    profile: str
+
+
+def refresh_all(
+    spark: SparkSession,
+    raw: DataFrame,
+    clauses: list[ChannelClause],
+    tables: KeptTables,
+    as_of: dt.date | str,
+    start_date: dt.date | str = DEFAULT_START_DATE,
+) -> DataFrame:
+    """The whole daily run: sessions, channel report, identity graph and customer profile.
+
+    Returns the profile. Missing tables are built in full. A run that has finished
+    changes nothing when it is run again; the run is recorded with the session
+    table. After a stop at any point the next run, of this day or a later one,
+    completes all four tables. Until then identity and profile are those of the run
+    before, each as a whole.
+    """
+    run = f"all-tables-{as_date(as_of).isoformat()}"
+    tables_exist = all(table_exists(spark, path) for path in (tables.channel_report, tables.identity, tables.profile))
+    if not (tables_exist and _finished(spark, tables.sessions, run)):
+        sessions = refresh_session_table(spark, raw, clauses, tables.sessions, as_of, start_date=start_date)
+        refresh_channel_report(spark, sessions, tables.channel_report)
+        identity = refresh_identity(spark, sessions, tables.identity)
+        refresh_profile(spark, sessions, identity, tables.profile, as_of)
+        finish_run(spark, tables.sessions, run, RunWindow(None, None, as_date(start_date), as_date(as_of)))
+    return read_table(spark, tables.profile)
+
+
+def merge_profile_history(spark: SparkSession, profile: DataFrame, target: str, day: dt.date | str) -> DataFrame:
+    """Merge the profile of a run day into the history kept at `target`, which may not exist yet.
+
+    Profiles must come in the order of their days; merging the newest day again is allowed.
+    """
+    day = as_date(day)
+    history = read_table(spark, target) if table_exists(spark, target) else None
+    if history is not None:
+        newest = history.agg(F.greatest(F.max("valid_from"), F.max("valid_to")).alias("day")).first()["day"]
+        if newest is not None and day < newest:
+            raise ValueError(f"the history already holds {newest}, which is after {day}")
+    write_snapshot(merge_snapshot(history, profile, day, "customer_id", TRACKED), target)
     return read_table(spark, target)
 
 
 def _finished(spark: SparkSession, target: str, run: str) -> bool:
-    text = read_text(spark, _record_path(target, run))
+    text = read_text(spark, _record_path(spark, target, run))
     return bool(text) and bool(json.loads(text).get("finished"))

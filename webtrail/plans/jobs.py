@@ -20,7 +20,10 @@ from webtrail.functions.channels import load_channel_rules
 from webtrail.functions.params import SESSION_PARAM_SLOTS, extract_event_params
 from webtrail.operators import approx as approx_ops
 from webtrail.operators import customers as customer_ops
+from webtrail.operators import history as history_ops
 from webtrail.operators import identity as identity_ops
+from webtrail.operators import journeys
+from webtrail.operators import propensity
 from webtrail.operators import products as product_ops
 from webtrail.operators import quality as quality_ops
 from webtrail.operators import reports
@@ -343,6 +346,40 @@ def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_ops.customer_cohorts(profile_table(spark, data_dir))
 
 
+def customer_profile_history(spark: SparkSession, data_dir: str, run_days: list[str | dt.date]) -> DataFrame:
+    """Periods of validity per customer, from the profiles of successive run days."""
+    target = new_table_path(spark, "customer-history")
+    for day in run_days:
+        build.merge_profile_history(spark, profile_table(spark, data_dir, day), target, day)
+    return read_table(spark, target).select("customer_id", "valid_from", "valid_to", *history_ops.TRACKED)
+
+
+def channel_attribution_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purchases and revenue credited to channels under four attribution models."""
+    return journeys.channel_attribution(_stitched(spark, data_dir), RunScratch(spark))
+
+
+def channel_removal_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What conversions would be lost without each channel."""
+    return journeys.channel_removal_effects(_stitched(spark, data_dir))
+
+
+def purchase_propensity(
+    spark: SparkSession, data_dir: str, as_of: str | dt.date | None = None, days: int = 7
+) -> DataFrame:
+    """Every profile customer's chance of buying within `days` days after `as_of`.
+
+    The model learns from the profile `days` days earlier and the purchases since then.
+    """
+    as_of = resolve_as_of(spark, data_dir, as_of)
+    earlier_day = as_of - dt.timedelta(days=days)
+    sessions, identity = _identity(spark, data_dir, earlier_day)
+    earlier = build.refresh_profile(spark, sessions, identity, new_table_path(spark, "customer-profile"), earlier_day)
+    owners = identity_ops.device_owner(identity_ops.identity_edges(identity))
+    since = staged(spark, data_dir, as_of, earlier_day + dt.timedelta(days=1))
+    return propensity.score_customers(profile_table(spark, data_dir, as_of), earlier, propensity.buyers(since, owners))
+
+
 # --- products ------------------------------------------------------------------
 
 

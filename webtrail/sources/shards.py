@@ -13,15 +13,18 @@ on it prunes partitions or row groups at the scan. Of folders named
 from __future__ import annotations
 
 import datetime as dt
+import json
 import re
+import uuid
 from collections.abc import Iterable
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from webtrail.functions.timeutil import as_date, shard_day, suffix_of
 from webtrail.schemas import CHANNEL_RULES_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA
-from webtrail.sources.tables import folder_names
+from webtrail.sources.tables import file_names, folder_names, publish_text, read_text
 
 DAILY_TABLE = "ga_events"
 INTRADAY_TABLE = "ga_events_intraday"
@@ -35,8 +38,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-# Shard table folder name: `events_` followed by the suffix.
-SHARD_FOLDER_PATTERN = r"events_((?:intraday_)?[0-9]{8})/"
+# Folder of one shard: `events_`, or the partition column's name, and the suffix, in
+# which signs that folder names cannot hold are written as % and two digits.
+SHARD_FOLDER = re.compile("(?:events_|table_suffix=)(.+)")
+#: Dated suffixes, of daily and intraday shards.
+DATED = re.compile("(?:intraday_)?([0-9]{8})")
+
+
+def _suffix_from_path() -> Column:
+    """The suffix of the shard folder that a row's file lies in."""
+    folder = F.regexp_extract(F.col("_metadata.file_path"), "([^/]*)/[^/]*$", 1)
+    # Paths come as addresses, so what the name writes with % is encoded once more. A + is no blank here.
+    plain = lambda name: F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(plain(plain(folder)), SHARD_FOLDER.pattern, 1)
 
 
 def read_shards(
@@ -45,23 +59,48 @@ def read_shards(
     """Read export shards with the declared event schema, in export column order.
 
     With `suffix_from_path`, files without a `table_suffix` value take it from
-    the `events_<suffix>` folder they sit in.
+    the shard folder they sit in.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     df = spark.read.schema(EVENT_SCHEMA).parquet(*paths)
     if suffix_from_path:
-        from_path = F.regexp_extract(F.col("_metadata.file_path"), SHARD_FOLDER_PATTERN, 1)
-        df = df.withColumn(
-            "table_suffix",
-            F.coalesce(F.col("table_suffix"), F.when(from_path != "", from_path)),
-        )
+        df = df.withColumn("table_suffix", F.coalesce(F.col("table_suffix"), F.nullif(_suffix_from_path(), F.lit(""))))
     return df.select(*EVENT_COLUMNS)
 
 
+def _replacements(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/_replaced"
+
+
+def replaced_shards(spark: SparkSession, data_dir: str) -> dict[str, str | None]:
+    """Shards of an export that were rewritten: where each now lies, None if nothing is left of it."""
+    lists = [name for name in file_names(spark, _replacements(data_dir)) if name.endswith(".json")]
+    return json.loads(read_text(spark, f"{_replacements(data_dir)}/{max(lists)}")) if lists else {}
+
+
+def replace_shards(spark: SparkSession, data_dir: str, rows: DataFrame, suffixes: list[str]) -> list[str]:
+    """Put `rows` in the place of the shards `suffixes`; returns the folders that are no longer read.
+
+    All shards change at once, when the new list of replacements appears. The old folders
+    stay, and with them the rows they hold, until their owner removes them.
+    """
+    before = shard_folders(spark, data_dir)
+    number = 1 + len(file_names(spark, _replacements(data_dir)))
+    folder = f"{_replacements(data_dir)}/{number:010d}-{uuid.uuid4().hex[:12]}"
+    rows.select(*EVENT_COLUMNS).write.partitionBy("table_suffix").parquet(folder)
+    written = {unquote(SHARD_FOLDER.fullmatch(n)[1]): f"{folder}/{n}" for n in folder_names(spark, folder) if not n.startswith("_")}
+    changed = replaced_shards(spark, data_dir) | {suffix: written.get(suffix) for suffix in suffixes}
+    publish_text(spark, f"{folder}.json", json.dumps(changed))
+    return [before[suffix] for suffix in suffixes if suffix in before]
+
+
 def shard_folders(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """The `events_<suffix>` folders of an export folder, by suffix."""
-    found = ((re.fullmatch(SHARD_FOLDER_PATTERN, f"{name}/"), name) for name in folder_names(spark, data_dir))
-    return {match[1]: f"{data_dir.rstrip('/')}/{name}" for match, name in found if match}
+    """The shard folders of an export, by suffix; rewritten shards where they now lie."""
+    named = ((SHARD_FOLDER.fullmatch(name), name) for name in folder_names(spark, data_dir))
+    found = {unquote(match[1]): f"{data_dir.rstrip('/')}/{name}" for match, name in named if match}
+    if not found:
+        return {}
+    return {suffix: path for suffix, path in (found | replaced_shards(spark, data_dir)).items() if path}
 
 
 def read_export(
@@ -73,18 +112,20 @@ def read_export(
 ) -> DataFrame:
     """The daily export, plus the intraday export when asked, as one set of shards.
 
-    `first` and `last` name the days the caller is going to keep. When the export
-    is a set of `events_<suffix>` folders, no other folder is opened; in the
-    other layouts the caller's filter on `table_suffix` prunes the scan by itself.
+    `first` and `last` name the days of daily shards that the caller is going to keep.
+    When the export is a set of shard folders, no other folder is opened, so it may
+    even be unreadable; in the other layouts the caller's filter on `table_suffix`
+    prunes the scan by itself.
     """
     folders = shard_folders(spark, data_dir)
     if folders:
         lo = suffix_of(first) if first else ""
         hi = suffix_of(last) if last else "99991231"
-        wanted = [
-            path for suffix, path in folders.items()
-            if lo <= suffix[-8:] <= hi and (intraday or suffix.isdigit())
-        ]
+        # Suffixes compare as text, as in `scan_date_window`: those of intraday shards lie outside all days.
+        if first or last:
+            wanted = [path for suffix, path in folders.items() if lo <= suffix <= hi]
+        else:
+            wanted = [path for suffix, path in folders.items() if intraday or not suffix.startswith("intraday_")]
         if not wanted:
             return spark.createDataFrame([], EVENT_SCHEMA).select(*EVENT_COLUMNS)
         return read_shards(spark, wanted, suffix_from_path=True)
@@ -128,7 +169,7 @@ def newest_shard_day(spark: SparkSession, data_dir: str) -> dt.date:
     """
     folders = shard_folders(spark, data_dir)
     if folders:
-        return max(dt.datetime.strptime(suffix[-8:], "%Y%m%d").date() for suffix in folders)
+        return max(dt.datetime.strptime(m[1], "%Y%m%d").date() for m in map(DATED.fullmatch, folders) if m)
     # One column is read, and only its few distinct values are parsed.
     suffixes = read_export(spark, data_dir).select("table_suffix").distinct()
     row = suffixes.agg(F.max(shard_day(F.col("table_suffix"))).alias("d")).first()

@@ -2,10 +2,10 @@
 
 Tables are Parquet folders. Time-series tables are partitioned by a DATE
 column and refreshed by replacing whole day partitions through Spark's dynamic
-overwrite; snapshot tables are written to a new folder that then takes the old
-one's place. A rerun with the same arguments is the recovery after a failed
-run: a table or partition is either the old content or the new content, never
-a mix of two attempts.
+overwrite; snapshot tables get a new version in a folder of its own. A version
+counts from the moment its name appears among the published ones, which is one
+small file, so readers find a whole table at every moment. A rerun with the
+same arguments is the recovery after a failed run.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -104,12 +104,34 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath
 
 
+def _published(spark: SparkSession, path: str) -> list[str]:
+    """Names of a table's published versions, oldest first."""
+    return file_names(spark, f"{path.rstrip('/')}/_published")
+
+
+def current_version(spark: SparkSession, path: str) -> str:
+    """The folder with a table's newest published version; `path` itself for a plain Parquet folder."""
+    names = _published(spark, path)
+    return f"{path.rstrip('/')}/_versions/{names[-1]}" if names else path.rstrip("/")
+
+
+def old_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of versions that are not current: replaced ones, and those of runs that stopped.
+
+    The library leaves them in place, because readers may still use them and an
+    unpublished one may belong to a run in progress. Their owner removes them.
+    """
+    current = current_version(spark, path)
+    folders = [f"{path.rstrip('/')}/_versions/{name}" for name in folder_names(spark, f"{path.rstrip('/')}/_versions")]
+    return [folder for folder in folders if folder != current]
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when the folder exists and holds at least one data file.
 
     Only a missing or empty folder counts as no table; a failed read is raised.
     """
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = _hadoop_path(spark, current_version(spark, path))
     if not fs.exists(hpath):
         return False
     files = fs.listFiles(hpath, True)
@@ -128,11 +150,21 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly in `path`, in order; none when it does not exist."""
+    fs, hpath = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(
+        st.getPath().getName() for st in fs.listStatus(hpath) if st.isFile() and not st.getPath().getName().startswith(".")
+    )
+
+
 def newest_partition(spark: SparkSession, path: str, column: str) -> dt.date | None:
     """Largest value of a DATE partition column (reads only footers), None if empty."""
     if not table_exists(spark, path):
         return None
-    row = spark.read.parquet(path).agg(F.max(column).alias("m")).first()
+    row = read_table(spark, path).agg(F.max(column).alias("m")).first()
     return None if row is None or row["m"] is None else as_date(row["m"])
 
 
@@ -147,53 +179,39 @@ def clustered(df: DataFrame, partition_by: str, cluster_by: list[str] | None) ->
     return df.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *(cluster_by or []))
 
 
-def finish_swap(spark: SparkSession, path: str) -> None:
-    """Put the new version in place if a swap stopped between its two renames.
-
-    The old version is only moved aside once the new one is complete, so a
-    missing table with both versions beside it is such a stop.
-    """
-    fs, current = _hadoop_path(spark, path.rstrip("/"))
-    if fs.exists(current):
-        return
-    folder, name = current.getParent().toString(), current.getName()
-    beside = folder_names(spark, folder)
-    for new in beside:
-        if new.startswith(f"{name}-next-") and f"{name}-before-{new.removeprefix(f'{name}-next-')}" in beside:
-            if not fs.rename(_hadoop_path(spark, f"{folder}/{new}")[1], current):
-                raise OSError(f"cannot move {new} to {path}")
-            return
-
-
 @contextmanager
 def new_version(spark: SparkSession, path: str) -> Iterator[str]:
-    """A folder for a new version of the table at `path`, swapped in when the block ends.
+    """A folder for a new version of the table at `path`, published when the block ends.
 
-    Until then, and after an error, readers find the old table. The old version
-    stays beside the new one as `<path>-before-<id>`, for its owner to remove. A
-    stop between the two renames leaves both complete; `finish_swap` does the rest.
+    Until then, and after an error or a stop, readers find the version before it.
     """
-    finish_swap(spark, path)
-    path, version = path.rstrip("/"), uuid.uuid4().hex[:12]
-    fs, new = _hadoop_path(spark, f"{path}-next-{version}")
+    names = _published(spark, path)
+    number = int(names[-1].split("-")[0]) + 1 if names else 1
+    name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+    fs, new = _hadoop_path(spark, f"{path.rstrip('/')}/_versions/{name}")
     try:
         yield new.toString()
     except BaseException:
         fs.delete(new, True)
         raise
-    current, before = (_hadoop_path(spark, p)[1] for p in (path, f"{path}-before-{version}"))
-    if fs.exists(current) and not fs.rename(current, before):
-        raise OSError(f"cannot move {current.toString()} aside")
-    if not fs.rename(new, current):
-        raise OSError(f"cannot move {new.toString()} to {current.toString()}")
+    fs.create(_hadoop_path(spark, f"{path.rstrip('/')}/_published/{name}")[1], False).close()
 
 
 def write_snapshot(
-    df: DataFrame, path: str, partition_by: str | None = None, cluster_by: list[str] | None = None
+    df: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    cluster_by: list[str] | None = None,
+    check: Callable[[DataFrame], object] | None = None,
 ) -> None:
-    """Replace the whole table; a run that stops leaves the old one in place."""
+    """Publish a new version of the whole table; `df` may read the version before it.
+
+    `check` gets the written rows first. If it raises, the version is not published.
+    """
     with new_version(df.sparkSession, path) as folder:
         write_new(df, folder, partition_by, cluster_by)
+        if check:
+            check(df.sparkSession.read.parquet(folder))
 
 
 def write_new(
@@ -235,6 +253,7 @@ def replace_partitions(
     rows is read from the partition folders' file listings, so `df` is
     computed once.
     """
+    path = current_version(spark, path)
     days = sorted(set(days or []))
     before = {day: _partition_files(spark, path, column, day) for day in days}
     (
@@ -262,6 +281,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file that readers see only when it is complete."""
+    folder, name = path.rsplit("/", 1)
+    write_text(spark, f"{folder}/.{name}", text)
+    fs, hidden = _hadoop_path(spark, f"{folder}/.{name}")
+    if not fs.rename(hidden, _hadoop_path(spark, path)[1]):
+        raise OSError(f"cannot publish {path}")
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Content of a small text file, None when it does not exist."""
     fs, hpath = _hadoop_path(spark, path)
@@ -276,4 +304,5 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The newest published version of a table, or a plain Parquet folder."""
+    return spark.read.parquet(current_version(spark, path))
