@@ -38,6 +38,8 @@ from webtrail.sources.tables import _hadoop_path, new_table_path, read_table, re
 
 # Column of a live session row: the last micro-batch merged into it.
 LAST_BATCH = "_last_batch"
+# Day folder, always empty, that shows the columns of a live table without rows.
+NO_DAY = "1970-01-01"
 
 
 def read_intraday_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -246,6 +248,25 @@ def hourly_revenue(staged: DataFrame, revenue: str = "ecommerce.purchase_revenue
     )
 
 
+def _create(spark: SparkSession, rows: DataFrame, target: str, column: str) -> None:
+    """Create a live table without rows, so that readers find its columns before anything happens."""
+    if not table_exists(spark, target):
+        empty = spark.createDataFrame([], rows.drop(column).schema)
+        empty.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{column}={NO_DAY}")
+
+
+def create_live_tables(spark: SparkSession, tables: LiveTables, clauses: list[ChannelClause]) -> None:
+    """Create the live tables that do not exist yet, with all their columns."""
+    inputs = session_inputs(stage_events(spark.createDataFrame([], EVENT_SCHEMA)))
+    sessions = merge_sessions(build_sessions(inputs, clauses, keep_touch_time=True), clauses)
+    if tables.sessions:
+        _create(spark, sessions.withColumn(LAST_BATCH, F.lit(0)), tables.sessions, "session_date")
+    if tables.channel_report:
+        _create(spark, channel_daily(sessions), tables.channel_report, "date")
+    if tables.hourly_revenue:
+        _create(spark, hourly_revenue(inputs, revenue="revenue"), tables.hourly_revenue, "_day")
+
+
 def run_live_tables(
     spark: SparkSession,
     stream: DataFrame,
@@ -254,7 +275,11 @@ def run_live_tables(
     checkpoint: str,
     available_now: bool = True,
 ):
-    """Start the `foreachBatch` stream maintaining `tables`; returns the streaming query."""
+    """Start the `foreachBatch` stream maintaining `tables`; returns the streaming query.
+
+    The tables can be read from then on, also before the first event.
+    """
+    create_live_tables(spark, tables, clauses)
     scratch_root = new_table_path(spark, "live-scratch")
     updater = IntradayUpdater(spark, tables, clauses, scratch_root)
     writer = stream.writeStream.foreachBatch(updater).option("checkpointLocation", checkpoint)
