@@ -234,6 +234,34 @@ def test_notices_wrapped_over_lines_are_found(spark):
     assert len(found) == len(rows) and all(r["licence"] == r["path"].split("/")[0] for r in found)
 
 
+def test_close_licences_are_told_apart(spark):
+    """Every notice, as published headers word it, in capitals, and cut in half."""
+    bsd = licenses.NOTICES["BSD-2-Clause"][0]
+    texts = [(name, notice) for name, notices in licenses.NOTICES.items() for notice in notices]
+    texts += [(name, f"code\n# {notice.upper()}\nmore code") for name, notice in texts]
+    texts += [
+        ("GPL-2.0", "This program is free software; you can redistribute it and/or\nmodify it under the terms of the GNU General"
+         " Public License\nas published by the Free Software Foundation; either version 2\nof the License, or (at your option) any later version."),
+        ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General"
+         " Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+        ("BSD-3-Clause", f"{bsd}\n\n1. Source code must keep this list.\n\n3. {licenses.NOTICES['BSD-3-Clause'][1]}"),
+        ("BSD-2-Clause", f"{bsd}\n\n1. Source code must keep this list."),
+        ("MIT", licenses.NOTICES["MIT"][1].split("obtaining a ")[1]),
+        (None, "the program is free to all and a copy of this work may be under way"),
+    ]
+    # Ordinary texts, so that words have the weight they have among many files.
+    texts += [(None, f"{' '.join(WORDS)} in this and that or any of it {n}") for n in range(300)]
+    rows = licenses.own_licences(spark.createDataFrame(texts, "want string, text string")).collect()
+    assert [(r.want, r.text) for r in rows if r.own_licence != r.want] == []
+
+
+def test_a_very_long_text_keeps_its_licence(spark):
+    text = "\n".join(f"{' '.join(WORDS)} {n}" for n in range(20_000)) + f"\n{licenses.NOTICES['ISC'][1]}\nend"
+    (row,) = licenses.own_licences(spark.createDataFrame([(text,)], "text string")).collect()
+    assert row.own_licence == "ISC"
+    assert licenses.scan(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
 def test_the_labelled_sample_holds_the_lowest_hashes_of_each_label(spark):
     labels = spark.range(20_000).select(F.col("id").alias("doc_id"), (F.col("id") % 9 == 0).cast("int").alias("toxic"))
     hashed = labels.withColumn("h", F.xxhash64("doc_id")).collect()

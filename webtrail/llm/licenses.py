@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -22,6 +21,21 @@ from pyspark.sql.types import StructType
 from webtrail.llm.batches import map_batches, slices, texts_of, without
 from webtrail.sources.tables import RunScratch
 
+
+def _gnu(subject: str, name: str, version: str) -> list[str]:
+    """The short and the usual notice of a GNU licence."""
+    return [
+        f"This work is licensed under the GNU {name}, version {version}.",
+        f"This {subject} is free software: you can redistribute it and/or modify it under the terms of the GNU"
+        f" {name} as published by the Free Software Foundation, either version {version} of the License,"
+        " or (at your option) any later version.",
+    ]
+
+
+def _creative_commons(short: str, name: str) -> list[str]:
+    return [f"Licensed under CC {short} 4.0.", f"This work is licensed under a Creative Commons {name} 4.0 International License."]
+
+
 # Common notices of well-known licences, by SPDX identifier.
 NOTICES = {
     "MIT": [
@@ -29,29 +43,47 @@ NOTICES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
         " associated documentation files, to deal in the Software without restriction.",
     ],
+    "ISC": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+        " granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in"
         " compliance with the License.",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
-        " General Public License as published by the Free Software Foundation, either version 3 of the License,"
-        " or (at your option) any later version.",
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was"
+        " not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "BSD-3-Clause": [
-        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+    "GPL-2.0": _gnu("program", "General Public License", "2"),
+    "GPL-3.0": _gnu("program", "General Public License", "3"),
+    "LGPL-2.1": _gnu("library", "Lesser General Public License", "2.1"),
+    "LGPL-3.0": _gnu("library", "Lesser General Public License", "3"),
+    "AGPL-3.0": _gnu("program", "Affero General Public License", "3"),
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "BSD-2-Clause": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
         " that the following conditions are met.",
     ],
+    "BSD-3-Clause": [
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
+        " products derived from this software without specific prior written permission.",
+    ],
 }
+#: A text with the notices of both licences is under the second one, which adds a condition.
+ADDS_TO = {"BSD-2-Clause": "BSD-3-Clause"}
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.-].*)?$"
 LEAST_COSINE = 0.7
+#: Lower similarities are not worked out and count as 0.
+LEAST_REPORTED = 0.5
+#: Notices whose cosine is at least this share of the best one are told apart by the words in which they differ.
+CLOSE = 0.85
 LINE_END = re.compile("\r\n?")
-HINT = re.compile("(?i)licen|permi|free")
 #: A word in at most this share of the files is rare: its count is joined to the passages that hold it.
 RARE_SHARE = 0.001
 WORD = re.compile(r"[a-z0-9]+(?:\.[0-9]+)*")
@@ -73,34 +105,29 @@ def word_counts(files: DataFrame, text: str = "text") -> DataFrame:
     return files.select(word).groupBy("word").agg(F.count(F.lit(1)).alias("files"))
 
 
-def passages(text: str) -> list[dict[str, int]]:
+def passages(text: str, known: Set[str]) -> Iterator[dict[str, int]]:
     """Word counts of the passages that may hold a notice: lines, paragraphs, and runs of adjacent lines.
 
     A run's last line begins within the length of the longest notice, so some run
-    covers any notice, however it is wrapped. Lines without words do not end a run.
+    covers any notice, however it is wrapped. Lines without words do not end a run. A
+    run that begins or ends with a line without a `known` word is beaten by a shorter one.
     """
     text = LINE_END.sub("\n", text)
-    # Without a word for permission or licence no passage comes near a notice.
-    found = [Counter(_words(p)) for p in set(text.split("\n\n")) if "\n" in p and HINT.search(p)]
-    lines = [(words, bool(HINT.search(line))) for line in text.split("\n") if (words := _words(line))]
-    hints = [n for n, (_, hint) in enumerate(lines) if hint]
+    for paragraph in set(text.split("\n\n")):
+        if "\n" in paragraph and not known.isdisjoint(words := _words(paragraph)):
+            yield Counter(words)
+    lines = [words for line in text.split("\n") if (words := _words(line))]
+    holds = [not known.isdisjoint(words) for words in lines]
     seen = set()
-    for start, (words, _) in enumerate(lines):
-        after = bisect_left(hints, start)
-        if after == len(hints):
-            break
-        # A run that begins or ends with a line without a notice's word is beaten by a shorter one.
-        if hints[after] - start > LONGEST_NOTICE or KNOWN.isdisjoint(words):
-            continue
+    for start in range(len(lines)):
         run: list[str] = []
-        for end in range(start, len(lines)):
+        for end in range(start, len(lines) if holds[start] else start):
             if len(run) >= LONGEST_NOTICE:
                 break
-            run += lines[end][0]
-            if end >= hints[after] and not KNOWN.isdisjoint(lines[end][0]) and (key := tuple(run)) not in seen:
+            run += lines[end]
+            if holds[end] and (key := hash(tuple(run))) not in seen:
                 seen.add(key)
-                found.append(Counter(run))
-    return found
+                yield Counter(run)
 
 
 @dataclass
@@ -125,14 +152,37 @@ class Matcher:
         self.rarity = {w: rarity(n) for w, n in counts.items()} | {w: rarity(counts.get(w, 0)) for w in VOCABULARY}
         self.least, self.greatest = rarity(most), rarity(1)
         self.notices: dict[str, list[tuple[int, float]]] = {}
-        self.names = []
+        self.names: list[str] = []
+        self.words: list[Set[str]] = []
+        # Squared weight of each word in each notice of length 1.
+        self.weight: dict[str, list[tuple[int, float]]] = {}
         for name, notices in NOTICES.items():
             for notice in notices:
                 weights = {w: n * self.rarity[w] for w, n in Counter(_words(notice)).items()}
                 norm = math.sqrt(sum(x * x for x in weights.values()))
                 for w, x in weights.items():
                     self.notices.setdefault(w, []).append((len(self.names), x * self.rarity[w] / norm))
+                    self.weight.setdefault(w, []).append((len(self.names), (x / norm) ** 2))
                 self.names.append(name)
+                self.words.append(weights.keys())
+
+    def possible(self, text: str) -> Set[str]:
+        """Words of the notices that some passage of the text may come near; empty for most texts.
+
+        The cosine of a passage and a notice is at most the root of the squared weight that
+        their common words have in the notice, so the words of the whole text bound it.
+        """
+        most = [0.0] * len(self.names)
+        for word in KNOWN.intersection(_words(text)):
+            for at, x in self.weight[word]:
+                most[at] += x
+        return set().union(*(words for words, x in zip(self.words, most, strict=True) if x >= LEAST_REPORTED**2 - 1e-9))
+
+    def _told_apart(self, counts: dict[str, int], close: list[int], shares: list[float]) -> int:
+        """Of close notices, the one that agrees best with a passage on the words that only some of them have."""
+        some = set().union(*(self.words[at] for at in close)) - set.intersection(*(set(self.words[at]) for at in close))
+        agrees = lambda at: sum(self.rarity[w] for w in some if (w in counts) == (w in self.words[at]))
+        return max(close, key=lambda at: (round(agrees(at), 9), shares[at]))
 
     def nearest(self, counts: dict[str, int]) -> Near | None:
         shares = [0.0] * len(self.names)
@@ -144,16 +194,32 @@ class Matcher:
             size += (n * self.rarity[word]) ** 2
             for at, x in self.notices.get(word, ()):
                 shares[at] += n * x
-        share, name = max(zip(shares, self.names, strict=True))
-        return Near(name, share, size, rare) if share else None
+        best = max(shares)
+        if not best or best < LEAST_REPORTED * math.sqrt(size):
+            return None
+        close = [at for at, share in enumerate(shares) if share >= CLOSE * best]
+        return Near(self.names[self._told_apart(counts, close, shares)], best, size, rare)
 
     def candidates(self, text: str) -> list[Near]:
         """The passages that can be the text's most similar one, whatever its rare words weigh."""
-        found = [near for p in passages(text) if (near := self.nearest(p))]
+        known = self.possible(text)
+        if not known:
+            return []
         cosine = lambda near, weight: near.share / math.sqrt(
             near.size + weight * weight * sum(n * n for n in near.rare.values())
         )
-        sure = max((cosine(near, self.greatest) for near in found), default=0.0)
+        found: list[Near] = []
+        sure, stated = 0.0, set()
+        for near in filter(None, map(self.nearest, passages(text, known))):
+            least = cosine(near, self.greatest)
+            if least >= LEAST_COSINE:
+                stated.add(near.licence)
+            sure = max(sure, least)
+            if cosine(near, self.least) >= sure * (1 - 1e-9):
+                found.append(near)
+        for near in found:
+            if ADDS_TO.get(near.licence) in stated:
+                near.licence = ADDS_TO[near.licence]
         return [near for near in found if cosine(near, self.least) >= sure * (1 - 1e-9)]
 
 
@@ -198,6 +264,8 @@ def _text_licences(texts: DataFrame, counts: DataFrame) -> DataFrame:
 def own_licences(files: DataFrame, text: str = "text") -> DataFrame:
     """Add `own_licence` (NULL without a notice) and `similarity`, from every passage of the whole text.
 
+    A similarity below LEAST_REPORTED counts as 0.
+
     Every word weighs by the number of files that hold it. The licences found are
     kept as a table in the shared work folder, which the result reads.
     """
@@ -208,7 +276,7 @@ def own_licences(files: DataFrame, text: str = "text") -> DataFrame:
     if counts.isEmpty():
         found = files.sparkSession.createDataFrame([], "_text string, _found struct<similarity: double, licence: string>")
     else:
-        texts = files.where(F.col(text).rlike(HINT.pattern)).select(key.alias("_text"), F.col(text).alias("text"))
+        texts = files.where(F.col(text) != "").select(key.alias("_text"), F.col(text).alias("text"))
         found = scratch.materialize(_text_licences(texts, counts), "licence-texts")
     scratch.discard(counts)
     similarity = F.coalesce("_found.similarity", F.lit(0.0))
