@@ -167,6 +167,44 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert {r["doc_id"]: r["predicted"] for r in toxicity.rate(odd, model).collect()} == {1: 0, 2: 0, 3: 1, 4: 0}
 
 
+def test_the_character_model_counts_every_document(spark):
+    texts = [f"zq{chr(97 + n % 26)} river{chr(97 + n // 26)}" for n in range(400)] * 2 + [None, "", "да 漢字 да", "да"]
+    df = spark.createDataFrame([(n, t) for n, t in enumerate(texts)], "doc_id long, text string")
+    model = toxicity.character_model(df)
+    count = {}
+    for word, times in Counter(w for t in texts for w in set((t or "").split())).items():
+        if times > 1 and word.isascii():
+            for at in range(len(word) + 1):
+                key = f"  {word} "[at : at + 3]
+                count[key] = count.get(key, 0) + times**0.5
+    pair = Counter()
+    for key, n in count.items():
+        pair[key[:2]] += n
+    assert model == {key: pytest.approx(np.log(n / (pair[key[:2]] + 1))) for key, n in count.items()}
+    assert toxicity.character_model(df.limit(0)) == {}
+
+
+def test_the_best_path_is_the_best_of_all_paths(spark):
+    """Viterbi against every way through the lattice of short disguised words."""
+    df = spark.createDataFrame([(n, f"{w} {v}") for n, (w, v) in enumerate(zip(WORDS * 4, WORDS[3:] * 4))], "doc_id long, text string")
+    model = toxicity.Model(toxicity.character_model(df), {}, {})
+
+    def every_path(signs, state="  ", score=0.0, text=""):
+        if not signs:
+            yield score + (0.0 if state[-1] == " " else model.trigrams.get(state + " ", toxicity.UNSEEN)), text
+            return
+        for letter, cost in toxicity._ways(signs[0], state):
+            if letter == " " and state[-1] == " ":
+                continue
+            step = model.trigrams.get(state + letter, toxicity.UNSEEN) if letter else 0.0
+            after = "  " if letter == " " else (state + letter)[-2:]
+            yield from every_path(signs[1:], after, score + cost + step, text + letter)
+
+    for disguised in ("r1v3r", "br.id.ge", "s70ne", "v@l.l3y", "s u n n y", "0ld riv3r", "gr33n"):
+        best = max(score for score, _ in every_path(disguised))
+        assert toxicity.restore_word(model, disguised) in {t for score, t in every_path(disguised) if score >= best - 1e-9}
+
+
 def test_signs_at_the_end_of_a_word_are_restored(spark):
     # Made-up insults in made-up texts.
     rows = [(n, " ".join([WORDS[n % 18], "troll" if n % 2 else "gardener", *WORDS[n % 7 :]]), n % 2) for n in range(80)]

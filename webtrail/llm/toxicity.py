@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -43,6 +44,9 @@ SIGN_COST, REPEAT_COST, GAP_COST = -1.0, -0.7, -0.3
 #: Log cost of a sign that follows a word and stands for itself; an exclamation mark often does.
 PLAIN_COST = dict.fromkeys(DISGUISES, -5.0) | {"!": 0.0}
 UNSEEN = -9.0
+#: Different words that a task counts before it hands them on.
+WORDS_TOGETHER = 200_000
+LATIN_END = 0xCA
 
 #: Labelled texts that training reads at most, toxic and clean; and terms it keeps at most.
 TOXIC_TEXTS, CLEAN_TEXTS, TERMS = 800, 3200, 40_000
@@ -51,7 +55,7 @@ RANGE_BITS = 12
 #: A term marks toxic texts if it follows so many different words there, and is so much rarer elsewhere.
 LEAST_CONTEXTS, LEAST_SHARE = 8, 0.9
 BEGINNINGS = (4, 5, 6)
-#: Score of a text without any marking term.
+#: Score of a text without any marking term whose words lean to neither side.
 CLEAN_SCORE = 0.02
 
 NOT_LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256))
@@ -64,11 +68,13 @@ def _words(text: str) -> list[bytes]:
 
 @dataclass
 class Model:
-    """Character trigrams of words, and the marking terms with their share of toxic texts."""
+    """Character trigrams of the corpus's words, and the marking terms with their share of toxic texts."""
 
     trigrams: dict[str, float]
     words: dict[bytes, float]
     beginnings: dict[int, dict[bytes, float]]
+    #: Log odds of every word known from the labelled texts, also of those that mark nothing.
+    leanings: dict[bytes, float] = field(default_factory=dict)
     restored: dict[str, str] = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
@@ -153,7 +159,10 @@ def restore(model: Model, text: str) -> str:
 
 
 def score(model: Model, text: str) -> float:
-    """Chance that a (restored) text is toxic: that not every marking term in it is by accident."""
+    """Chance that a (restored) text is toxic: that not every marking term in it is by accident.
+
+    Texts without any marking term are ranked below 2 * CLEAN_SCORE by what their other words lean to.
+    """
     words = set(_words(text))
     clean = 1.0
     for word in words & model.words.keys():
@@ -161,7 +170,9 @@ def score(model: Model, text: str) -> float:
     for size, known in model.beginnings.items():
         for start in {w[:size] for w in words} & known.keys():
             clean *= 1 - known[start]
-    return 1 - clean * (1 - CLEAN_SCORE)
+    known = [model.leanings[w] for w in words & model.leanings.keys()]
+    leaning = math.tanh(sum(known) / (len(known) + 1))
+    return 1 - clean * (1 - CLEAN_SCORE * (1 + leaning))
 
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,6 +192,54 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _latin_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each word of Latin letters occurs, in parts of bounded size."""
+    counts: Counter[bytes] = Counter()
+
+    def part() -> pa.RecordBatch:
+        # In UTF-8, letters beyond Latin ones have a byte of at least LATIN_END.
+        latin = [w for w in counts if max(w) < LATIN_END]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([w.decode("utf-8", "replace") for w in latin], pa.string()), pa.array([counts[w] for w in latin], pa.int64())],
+            names=["word", "texts"],
+        )
+
+    for batch in slices(batches):
+        for text in texts_of(batch, "text"):
+            counts.update(set(_words(text)))
+        if len(counts) > WORDS_TOGETHER:
+            yield part()
+            counts.clear()
+    yield part()
+
+
+def character_model(docs: DataFrame, text: str = "text") -> dict[str, float]:
+    """Log chance of a letter after the two before it, from the words of all documents.
+
+    Signs stand for Latin letters only, so words of other scripts stay out. That bounds
+    what reaches the driver by the alphabet, while the counts grow with the corpus.
+    Words of one text only are left out, and frequent ones are damped.
+    """
+    words = (
+        map_batches(docs.select(F.col(text).alias("text")), _latin_words, "word string, texts bigint")
+        .groupBy("word")
+        .agg(F.sum("texts").alias("texts"))
+        .where("texts > 1")
+    )
+    framed = F.concat(F.lit("  "), "word", F.lit(" "))
+    places = F.sequence(F.lit(1), F.length("word") + 1)
+    rows = (
+        words.select(F.sqrt("texts").alias("weight"), F.explode(F.transform(places, lambda at: F.substring(framed, at, F.lit(3)))).alias("letters"))
+        .groupBy("letters")
+        .agg(F.sum("weight").alias("weight"))
+        .collect()
+    )
+    pairs: Counter[str] = Counter()
+    for row in rows:
+        pairs[row["letters"][:2]] += row["weight"]
+    return {r["letters"]: math.log(r["weight"] / (pairs[r["letters"][:2]] + 1)) for r in rows}
+
+
 def _sample(labels: DataFrame) -> DataFrame:
     """The TOXIC_TEXTS toxic and CLEAN_TEXTS clean labels whose ids have the lowest hashes.
 
@@ -210,7 +269,7 @@ def _sample(labels: DataFrame) -> DataFrame:
 
 
 def fit(docs: DataFrame, labels: DataFrame, usable: Column) -> Model:
-    """Learn marking terms and the character model from a bounded sample of labelled texts.
+    """Learn marking terms from a bounded sample of labelled texts, and the character model from all texts.
 
     `usable` says which labels may be learnt from. The sample is chosen by a
     hash of the document's id and is the same on every run. A term counts once
@@ -236,25 +295,19 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column) -> Model:
         & ((F.col("size") == 0) | (F.col("good") == 0))
     )
     rows = (
-        counts.select("term", "size", (F.col("bad") + F.col("good")).alias("seen"), F.when(marks, share).alias("share"))
+        counts.select("term", "size", "bad", "good", (F.col("bad") + F.col("good")).alias("seen"), F.when(marks, share).alias("share"))
         .where(F.col("share").isNotNull() | (F.col("size") == 0) & (F.col("seen") > 1))
         .orderBy(F.col("share").isNull(), F.desc("seen"), "term", "size")
         .limit(TERMS)
         .collect()
     )
-    pairs: dict[str, float] = {}
-    triples: dict[str, float] = {}
-    for row in rows:
-        if row["size"] == 0:
-            word = f"  {row['term']} "
-            for at in range(2, len(word)):
-                for table, key in ((triples, word[at - 2 : at + 1]), (pairs, word[at - 2 : at])):
-                    table[key] = table.get(key, 0) + math.sqrt(row["seen"])
+    leaning = lambda r: math.log((r["bad"] + 0.5) / TOXIC_TEXTS) - math.log((r["good"] + 0.5) / CLEAN_TEXTS)
     marking = [r for r in rows if r["share"] is not None]
     return Model(
-        {key: math.log(n / (pairs[key[:2]] + 1)) for key, n in triples.items()},
+        character_model(docs),
         {r["term"].encode(): r["share"] for r in marking if r["size"] == 0},
         _by_length({r["term"].encode(): r["share"] for r in marking if r["size"]}),
+        {r["term"].encode(): leaning(r) for r in rows if r["size"] == 0},
     )
 
 
