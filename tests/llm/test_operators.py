@@ -238,6 +238,41 @@ def test_audit_locates_damage(spark):
     assert warc.audit(left, left).count() == 0
 
 
+def test_audit_reports_extra_and_lost_copies(spark):
+    schema = "file string, offset long, record binary"
+    rows = [("f", n, bytearray([n])) for n in range(5)]
+    once, more = spark.createDataFrame(rows, schema), spark.createDataFrame([*rows, rows[2], rows[2]], schema)
+    places = lambda found: [(r["file"], r["offset"], r["damage"]) for r in found.collect()]
+    assert places(warc.audit(once, more)) == [("f", 2, "extra")]
+    assert places(warc.audit(more, once)) == [("f", 2, "missing")]
+    assert places(warc.audit(more, more)) == places(warc.audit(once.limit(0), once.limit(0))) == []
+
+
+def test_a_rare_label_excuses_no_text(spark):
+    rng = np.random.default_rng(3)
+    prose = [" ".join(rng.permutation(WORDS * 5)) for _ in range(40)]
+    junk = " ".join(f"{n}#%{n * 7}" for n in range(100))  # made-up signs and digits
+    rows = [(n, t, "en") for n, t in enumerate(prose)] + [(100, junk, "xx"), (101, junk, None), (102, junk, "xx")]
+    found = {r.doc_id: r.kept for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert [n for n, kept in found.items() if not kept] == [100, 101, 102]
+
+
+def test_quality_counts_equal_plain_python(spark):
+    rng = np.random.default_rng(6)
+    pieces = ["a", "bb", "é#", "$5", " ", "  ", "\n", "\t", "\n\n", "\x0b", "\u00a0", "a b a b a b a b a b a b"]
+    texts = ["".join(rng.choice(pieces, rng.integers(0, 80))) for _ in range(300)]
+    df = spark.createDataFrame([(n, t, None) for n, t in enumerate(texts)], "doc_id long, text string, lang string")
+    for row in quality.judge(df).collect():
+        text = texts[row.doc_id]
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(words[n : n + 8]) for n in range(len(words) - 7)]
+        times = Counter(windows)
+        repeated = {n + k for n, w in enumerate(windows) if times[w] > 1 for k in range(8)}
+        assert (row.n_words, row.word_chars, row.n_dup_lines) == (len(words), sum(map(len, words)), len(lines) - len(set(lines)))
+        assert (row.n_symbols, row.n_repeat_words) == (len(re.findall(r"[#*$%&|<>]", text)), len(repeated))
+
+
 def test_licences_come_from_the_nearest_directory(spark):
     mit, apache = licenses.NOTICES["MIT"][0], licenses.NOTICES["Apache-2.0"][0]
     rows = [("LICENSE", mit), ("a/b/LICENSE.txt", apache), ("a/x.py", "code"), ("a/b/c/y.py", None), ("z.py", f"code\n{apache}"), (None, "")]

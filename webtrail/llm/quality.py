@@ -30,6 +30,9 @@ LEAST_WORDS = 20
 CLASS_DISTANCE, CLASS_WORDS = 0.25, 20
 WORD_DISTANCE, WORD_WORDS = 0.50, 60
 
+#: A language with fewer different texts is no reference: its texts would be compared with themselves.
+LEAST_TEXTS = 10
+
 
 def let(value: Column, body) -> Column:
     """`body` of a value that is computed once."""
@@ -125,13 +128,14 @@ def distance(p: Column, q: Column) -> Column:
 def judge(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     """Judge every text: its counts, `base_failed`, both distances and `kept`; other columns stay out.
 
-    The references are the summed histograms of all texts per language that pass
-    the fixed rules. A text is compared with every language, so its own label
-    does not matter. Without any labelled text only the fixed rules decide.
+    The references are the mean histograms of all texts per language that pass
+    the fixed rules, for languages with at least LEAST_TEXTS different ones. A text is
+    compared with every language, so its own label does not matter. Without any
+    reference only the fixed rules decide.
     """
     scratch = RunScratch(docs.sparkSession)
     measured = scratch.materialize(
-        measure(docs.select("doc_id", F.col(text).alias("text"), F.col(lang).alias("lang"))).select("doc_id", "lang", "measures.*"),
+        measure(docs.select("doc_id", F.col(text).alias("text"), F.col(lang).alias("lang"))).select("doc_id", "lang", F.xxhash64("text").alias("_text"), "measures.*"),
         "text-measures",
     )
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
@@ -144,7 +148,9 @@ def judge(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
     sizes = {"_classes": len(CLASSES) + 1, "_common": len(dict.fromkeys(COMMON_WORDS)) + 1}
     means = [F.avg(F.col(name)[n]).alias(f"{name}{n}") for name, size in sizes.items() for n in range(size)]
     # One row per language of the corpus.
-    references = histograms.where(~F.col("base_failed") & F.col("lang").isNotNull()).groupBy("lang").agg(*means).collect()
+    different = F.approx_count_distinct("_text").alias("_texts")
+    labelled = histograms.where(~F.col("base_failed") & F.col("lang").isNotNull())
+    references = labelled.groupBy("lang").agg(different, *means).where(F.col("_texts") >= LEAST_TEXTS).collect()
 
     def nearest(name: str) -> Column:
         known = [F.array(*[F.lit(float(r[f"{name}{n}"])) for n in range(sizes[name])]) for r in references]

@@ -56,19 +56,27 @@ def _parents(nodes: DataFrame, keys: list[Column], place: Column) -> DataFrame:
 
 
 def _differing(nodes: DataFrame, keys: list[str]) -> DataFrame:
-    """Nodes whose hashes differ, or that only one replica has."""
-    side = lambda name: F.max(F.when(F.col("side") == name, F.col("hash")))
-    return nodes.groupBy(*keys).agg(side("left").alias("left_hash"), side("right").alias("right_hash")).where(
-        ~F.col("left_hash").eqNullSafe(F.col("right_hash"))
+    """Nodes whose hashes differ, or that one replica lacks or has more often.
+
+    The hashes of a place are compared by their number and the sum of their
+    fingerprints, so any number of records at one place takes constant memory.
+    """
+    own = lambda name, value: F.when(F.col("side") == name, value)
+    mark = F.xxhash64("hash").cast("decimal(38,0)")
+    both = nodes.groupBy(*keys).agg(
+        *[F.max(own(s, F.col("hash"))).alias(f"{s}_hash") for s in ("left", "right")],
+        *[F.count(own(s, F.lit(1))).alias(f"{s}_count") for s in ("left", "right")],
+        *[F.sum(own(s, mark)).alias(f"{s}_marks") for s in ("left", "right")],
     )
+    return both.where((F.col("left_count") != F.col("right_count")) | (F.col("left_marks") != F.col("right_marks")))
 
 
 def audit(left: DataFrame, right: DataFrame) -> DataFrame:
     """Locate every record in which two replicas differ.
 
-    Both have `file`, `offset` (unique within a file) and `record` (bytes).
-    Returns file, offset, damage (`changed`, `missing` in the right replica, or
-    `extra` there) and both hashes. Rows without file or offset are in no place
+    Both have `file`, `offset` and `record` (bytes). Returns file, offset, damage
+    (`changed`, `missing` in the right replica, or `extra` there) and both hashes. A
+    place where one replica has more copies of a record counts as missing or extra. Rows without file or offset are in no place
     and are left out; a NULL record counts as empty. Equal replicas, also empty
     ones, give no rows.
     """
@@ -105,5 +113,6 @@ def audit(left: DataFrame, right: DataFrame) -> DataFrame:
         marked = wrong.select(*[F.col(name).alias(f"up_{name}") for name in parent])
         suspects = nodes.withColumns(branch).join(marked, list(branch), "left_semi")
         wrong = _differing(suspects, keys)
-    damage = F.when(F.col("right_hash").isNull(), "missing").when(F.col("left_hash").isNull(), "extra").otherwise("changed")
+    fewer, more = F.col("right_count") < F.col("left_count"), F.col("right_count") > F.col("left_count")
+    damage = F.when(fewer, "missing").when(more, "extra").otherwise("changed")
     return wrong.select("file", "offset", damage.alias("damage"), "left_hash", "right_hash")
