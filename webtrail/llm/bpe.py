@@ -42,13 +42,13 @@ NOT_LATIN = re.compile("[\x1c-\x1f\xb2\xb3\xb9\xbc-\xbe\u0250-\U0010ffff]")
 #: Texts are split into words in pieces of at least this many characters.
 PIECE_CHARS = 1 << 16
 #: Bytes of encoded words remembered per Python process, in each of two generations.
-REMEMBERED_BYTES = 24 << 20
+REMEMBERED_BYTES = 48 << 20
 #: What an entry takes besides its characters and tokens.
 ENTRY_BYTES = 160
 #: The encoder's state after this many bytes of a word is remembered too.
-HEAD_BYTES, REMEMBERED_HEADS = 9, 60_000
+HEAD_BYTES, REMEMBERED_HEADS = 9, 80_000
 #: Tests of token pairs remembered.
-REMEMBERED_PAIRS = 250_000
+REMEMBERED_PAIRS = 400_000
 
 NEVER = 1 << 60
 
