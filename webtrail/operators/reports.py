@@ -7,7 +7,9 @@ aggregation; exact distinct counts are planned by Spark as a grouping on
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from webtrail.functions.params import STRING_SLOT, param
@@ -203,3 +205,44 @@ def landing_page_performance(staged: DataFrame) -> DataFrame:
             F.sum("_revenue").alias("total_transaction_value"),
         )
     )
+
+
+def unusual_channel_days(report: DataFrame, limit: float = 3.0) -> DataFrame:
+    """Days on which a channel brought far more or fewer sessions than is normal for that weekday.
+
+    Takes the daily channel report without its first and last date, which may be partial, and
+    gives each channel in it a row per date, with 0 sessions where it has none. `expected` is
+    the median of the channel's other dates of the same weekday, NULL without any. `score` is
+    the distance from it in units of the channel's usual distance (1.4826 times the median, as
+    a standard deviation; at least 1 session). A day is unusual beyond `limit`.
+    """
+    channel = "session_channel_grouping"
+    span = report.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
+    inner = report.where((F.col("date") > F.lit(span["first"])) & (F.col("date") < F.lit(span["last"])))
+    # Lists and maps below hold one entry per date, so they stay small.
+    by_date = inner.groupBy(channel, "date").agg(F.sum("sessions").alias("sessions")).groupBy(channel).agg(
+        F.map_from_entries(F.collect_list(F.struct("date", "sessions"))).alias("by_date")
+    )
+    one_day = dt.timedelta(days=1)
+    dates = [F.lit(span["first"] + one_day), F.lit(span["last"] - one_day)] if span["first"] else [F.lit(None).cast("date")] * 2
+    days = by_date.select(channel, "by_date", F.explode(F.sequence(*dates)).alias("date")).select(
+        channel, "date", F.coalesce(F.col("by_date")[F.col("date")], F.lit(0)).alias("sessions")
+    )
+    weekdays = days.groupBy(channel, F.dayofweek("date")).agg(
+        F.array_sort(F.collect_list(F.struct("sessions", "date"))).alias("ranked")
+    )
+    placed = weekdays.select(channel, "ranked", F.posexplode("ranked").alias("place", "day"))
+    others = F.size("ranked") - 1
+
+    def other(n: Column) -> Column:
+        """The n-th smallest of the other dates' sessions, from 0."""
+        n = F.floor(n).cast("int")
+        return F.get("ranked", F.when(n < F.col("place"), n).otherwise(n + 1))["sessions"]
+
+    expected = F.when(others > 0, (other((others - 1) / 2) + other(others / 2)) / 2)
+    compared = placed.select(channel, "day.date", "day.sessions", expected.alias("expected"))
+    away = F.col("sessions") - F.col("expected")
+    spread = F.greatest(1.4826 * F.median(F.abs(away)).over(Window.partitionBy(channel)), F.lit(1.0))
+    return compared.withColumn("score", away / spread).withColumn(
+        "unusual", F.coalesce(F.abs("score") > limit, F.lit(False))
+    )

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from webtrail.functions.channels import ChannelClause
 from webtrail.functions.timeutil import as_date
+from webtrail.operators.activity import device_days, merge_device_days
 from webtrail.operators.customers import customer_profile
 from webtrail.operators.history import TRACKED, merge_snapshot
 from webtrail.operators.identity import device_owner, identity_edges, identity_graph, stitch_sessions
@@ -404,3 +405,16 @@ def merge_profile_history(spark: SparkSession, profile: DataFrame, target: str,
 def _finished(spark: SparkSession, target: str, run: str) -> bool:
     text = read_text(spark, _record_path(spark, target, run))
     return bool(text) and bool(json.loads(text).get("finished"))
+
+
+def add_device_days(spark: SparkSession, staged: DataFrame, target: str) -> DataFrame:
+    """Add events to the kept daily device summaries at `target`; returns the table.
+
+    Adding the same events again changes no count, so a run that stopped is simply repeated.
+    The table holds one small row per day and gets a new version each time.
+    """
+    days = device_days(staged)
+    if table_exists(spark, target):
+        days = merge_device_days(read_table(spark, target), days)
+    write_snapshot(days, target)
+    return read_table(spark, target)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from webtrail.functions.channels import classify_channels as label_channels
 from webtrail.functions.channels import load_channel_rules
 from webtrail.functions.params import SESSION_PARAM_SLOTS, extract_event_params
+from webtrail.operators import activity
 from webtrail.operators import approx as approx_ops
 from webtrail.operators import customers as customer_ops
 from webtrail.operators import history as history_ops
@@ -27,9 +28,11 @@ from webtrail.operators import propensity
 from webtrail.operators import products as product_ops
 from webtrail.operators import quality as quality_ops
 from webtrail.operators import reports
+from webtrail.operators import sequences
 from webtrail.operators import shards as shard_ops
 from webtrail.operators import staging as staging_ops
 from webtrail.operators import sessions as session_ops
+from webtrail.operators import visits
 from webtrail.operators.staging import staged_events as stage_window
 from webtrail.plans import build
 from webtrail.sources.shards import (
@@ -194,6 +197,27 @@ def purchase_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.purchase_transactions(staged(spark, data_dir))
 
 
+def unusual_channel_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that broken tracking or a stopped campaign may explain."""
+    return reports.unusual_channel_days(channel_report_table(spark, data_dir))
+
+
+def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which acquisition channels bring visitors who come back."""
+    return activity.weekly_retention(session_table(spark, data_dir))
+
+
+def rolling_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active devices of the last 1, 7 and 28 days, from stored daily summaries."""
+    summaries = build.add_device_days(spark, staged(spark, data_dir), new_table_path(spark, "device-days"))
+    return activity.rolling_active_devices(summaries)
+
+
+def frequent_event_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of steps that at least 5% of the sessions share, and how often a purchase follows."""
+    return sequences.frequent_event_sequences(staged(spark, data_dir), RunScratch(spark))
+
+
 # --- identity ----------------------------------------------------------------
 
 
@@ -417,6 +441,17 @@ def quarantine_unkeyed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, target)
 
 
+def restore_session_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that arrived without a session number, with the session they belong to.
+
+    `operators.visits.restore_session_ids` hands on all other events too.
+    """
+    restored = visits.restore_session_ids(staged(spark, data_dir), RunScratch(spark))
+    return restored.where(F.col("origin").isNotNull()).select(
+        "fpc_id", "event_timestamp", "event_name", "session_id", "origin"
+    )
+
+
 # --- shard diagnostics -----------------------------------------------------------
 
 

@@ -781,6 +781,76 @@ SELECT table_name, column_name, test, CAST(failures AS BIGINT) AS failures,
        CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
 FROM checks"""
 
+UNUSUAL_CHANNEL_DAYS_SQL = f"""WITH {SESSIONS_SQL_CTES},
+daily AS (
+  SELECT session_channel_grouping AS channel, CAST(session_start_at AS DATE) AS date, count(*) AS sessions
+  FROM sessions GROUP BY 1, 2
+),
+span AS (SELECT min(date) AS lo, max(date) AS hi FROM daily),
+inside AS (SELECT daily.* FROM daily, span WHERE date > lo AND date < hi),
+days AS (
+  SELECT c.channel, d.date, coalesce(i.sessions, 0) AS sessions
+  FROM (SELECT DISTINCT channel FROM inside) c
+  CROSS JOIN (SELECT CAST(unnest(range(lo + INTERVAL 1 DAY, CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS date FROM span) d
+  LEFT JOIN inside i ON i.channel IS NOT DISTINCT FROM c.channel AND i.date = d.date
+),
+expecting AS (
+  SELECT *, (SELECT median(o.sessions) FROM days o WHERE o.channel IS NOT DISTINCT FROM days.channel
+             AND o.date <> days.date AND dayofweek(o.date) = dayofweek(days.date)) AS expected
+  FROM days
+),
+spreads AS (
+  SELECT channel, greatest(1.4826 * median(abs(sessions - expected)), 1) AS spread FROM expecting GROUP BY channel
+)
+SELECT e.channel AS session_channel_grouping, date, sessions, expected, (sessions - expected) / spread AS score,
+       coalesce(abs((sessions - expected) / spread) > 3, false) AS unusual
+FROM expecting e JOIN spreads s ON s.channel IS NOT DISTINCT FROM e.channel"""
+
+WEEKLY_RETENTION_SQL = f"""WITH {SESSIONS_SQL_CTES},
+weeks AS (
+  SELECT fpc_id, session_id, session_start_at, user_channel_grouping,
+         CAST(date_trunc('week', CAST(session_start_at AS DATE)) AS DATE) AS week
+  FROM sessions WHERE fpc_id IS NOT NULL
+),
+cohorts AS (
+  SELECT fpc_id, week AS cohort_week, user_channel_grouping AS channel FROM weeks
+  QUALIFY row_number() OVER (PARTITION BY fpc_id ORDER BY session_start_at, session_id NULLS FIRST) = 1
+),
+sizes AS (SELECT cohort_week, channel, count(*) AS devices FROM cohorts GROUP BY 1, 2),
+active AS (
+  SELECT cohort_week, channel, date_diff('day', cohort_week, week) // 7 AS weeks_since, count(DISTINCT fpc_id) AS active
+  FROM cohorts JOIN weeks USING (fpc_id) GROUP BY 1, 2, 3
+),
+grid AS (
+  SELECT *, unnest(range(date_diff('day', cohort_week, (SELECT max(week) FROM weeks)) // 7 + 1)) AS weeks_since FROM sizes
+)
+SELECT g.cohort_week, g.channel, g.weeks_since, devices, coalesce(active, 0) AS active,
+       coalesce(active, 0) / devices AS retention
+FROM grid g LEFT JOIN active a
+  ON a.cohort_week = g.cohort_week AND a.channel IS NOT DISTINCT FROM g.channel AND a.weeks_since = g.weeks_since"""
+
+RESTORE_SESSION_IDS_SQL = f"""WITH {STAGED_CTE},
+events AS (
+  SELECT fpc_id, event_timestamp AS ts, event_name, session_id,
+         event_timestamp - lag(event_timestamp) OVER (PARTITION BY fpc_id ORDER BY event_timestamp) AS pause
+  FROM staged WHERE fpc_id IS NOT NULL
+),
+visits AS (
+  SELECT *, sum(CASE WHEN pause > 1800000000 THEN 1 ELSE 0 END) OVER (PARTITION BY fpc_id ORDER BY ts) AS visit FROM events
+),
+known AS (SELECT fpc_id, visit, ts, min(session_id) AS session_id FROM visits WHERE session_id IS NOT NULL GROUP BY 1, 2, 3),
+begun AS (SELECT fpc_id, visit, min(ts) AS began FROM visits GROUP BY 1, 2),
+placed AS (
+  SELECT v.fpc_id, v.ts, v.event_name, began,
+         (SELECT max_by(k.session_id, k.ts) FROM known k WHERE k.fpc_id = v.fpc_id AND k.visit = v.visit AND k.ts <= v.ts) AS earlier,
+         (SELECT min_by(k.session_id, k.ts) FROM known k WHERE k.fpc_id = v.fpc_id AND k.visit = v.visit AND k.ts > v.ts) AS later
+  FROM visits v JOIN begun USING (fpc_id, visit) WHERE v.session_id IS NULL
+)
+SELECT fpc_id, ts AS event_timestamp, event_name,
+       coalesce(earlier, later, fpc_id || '.' || CAST(began // 1000000 AS VARCHAR)) AS session_id,
+       CASE WHEN earlier IS NOT NULL THEN 'earlier' WHEN later IS NOT NULL THEN 'later' ELSE 'new' END AS origin
+FROM placed"""
+
 # Every statement, keyed by the job it states the result of.
 REFERENCE_SQL: dict[str, str] = {
     name[: -len("_SQL")].lower(): value
