@@ -90,9 +90,10 @@ def channel_attribution(stitched: DataFrame, scratch: RunScratch) -> DataFrame:
         "each": one / F.col("place"), "each_value": one * F.col("value") / F.col("place"),
     }
     days = sessions.groupBy(*DAY).agg(*[F.sum(x).alias(f"_{name}") for name, x in gives.items()])
-    later_days = Window.partitionBy("customer_id").orderBy("session_date").rowsBetween(1, Window.unboundedFollowing)
+    # Later rows are reached by the opposite order: a frame that only grows is summed in one pass.
+    later_days = Window.partitionBy("customer_id").orderBy(F.desc("session_date")).rowsBetween(Window.unboundedPreceding, -1)
     carried = days.select(*DAY, *[F.coalesce(F.sum(f"_{n}").over(later_days), F.lit(0.0)).alias(f"_{n}") for n in gives])
-    onwards = _within_day().rowsBetween(0, Window.unboundedFollowing)
+    onwards = Window.partitionBy(*DAY).orderBy(*map(F.desc, ORDER)).rowsBetween(Window.unboundedPreceding, 0)
     summed = sessions.withColumns({n: F.sum(x).over(onwards) for n, x in gives.items()}).join(carried, DAY)
     total = lambda name: F.col(name) + F.col(f"_{name}")
 
