@@ -39,6 +39,7 @@ from webtrail.sources.shards import (
     DEFAULT_START_DATE,
     read_channel_rules,
     read_export,
+    read_mixed_shards,
     read_shards,
     resolve_as_of,
     table_path,
@@ -97,6 +98,15 @@ def staged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return df
 
 
+def staged_events_mixed_layouts(
+    spark: SparkSession, paths: list[str], as_of: str | dt.date, start_date: str | dt.date = DEFAULT_START_DATE
+) -> DataFrame:
+    """Staged events of shards with different columns; those beyond the declared ones come last."""
+    events = stage_window(read_mixed_shards(spark, paths), start_date, as_of)
+    keys = ["fpc_id", "session_id", "traffic_type"]
+    return events.select(*EVENT_COLUMNS, *keys, *[c for c in events.columns if c not in EVENT_COLUMNS + keys])
+
+
 def event_params_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters the session jobs read, lifted into typed columns."""
     df = extract_event_params(staged(spark, data_dir), SESSION_PARAM_SLOTS)

@@ -21,6 +21,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from webtrail.functions.timeutil import as_date, shard_day, suffix_of
 from webtrail.schemas import CHANNEL_RULES_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA
@@ -68,6 +69,18 @@ def read_shards(
     return df.select(*EVENT_COLUMNS)
 
 
+def read_mixed_shards(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """Read shards whose columns changed over time, as one table with every column that any of them has.
+
+    Columns and fields are matched by name. What a file lacks is NULL there. The declared columns
+    come first, in export order and with their declared types, then all others.
+    """
+    paths = list(paths)
+    stored = spark.read.option("mergeSchema", "true").parquet(*paths).schema
+    others = [field for field in stored.fields if field.name not in EVENT_COLUMNS]
+    return spark.read.schema(StructType(EVENT_SCHEMA.fields + others)).parquet(*paths)
+
+
 def _replacements(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/_replaced"
 
