@@ -55,6 +55,17 @@ def test_shard_names_are_read_back_exactly(spark, tmp_path):
     assert read(first="2024-01-10", last="2024-01-11") == ["20240110"] * 6 + ["20240110/b c"] * 6
 
 
+def test_plain_shard_names_are_not_decoded(spark, tmp_path, capsys):
+    """Decoding the name for every row takes many times as long as reading the row."""
+    for suffix, decoded in (("20240110", False), ("20240110 b", True)):
+        root = tmp_path / suffix
+        frame(spark, [event("2024-01-10 10:00", "page_view")]).drop("table_suffix").write.parquet(str(root / f"events_{suffix}"))
+        export = read_export(spark, str(root))
+        assert [r.table_suffix for r in export.collect()] == [suffix]
+        export.explain()
+        assert ("decode" in capsys.readouterr().out) == decoded
+
+
 def test_an_unreadable_file_counts_only_inside_the_window(spark, tmp_path):
     for day in ("20240110", "20240111"):
         frame(spark, [event("2024-01-10 10:00", "page_view")]).drop("table_suffix").write.parquet(str(tmp_path / f"events_{day}"))
