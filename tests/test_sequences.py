@@ -5,7 +5,7 @@ from itertools import product
 
 import pytest
 
-from webtrail.operators.sequences import frequent_event_sequences
+from webtrail.operators.sequences import frequent_event_sequences, session_trails
 from webtrail.sources.tables import RunScratch
 
 SCHEMA = "session_id string, event_timestamp long, event_name string"
@@ -69,3 +69,12 @@ def test_a_share_is_reached_exactly(spark):
 
 def test_without_events_there_are_none(spark):
     assert found(spark, [], 5) == {}
+
+
+def test_sessions_that_did_the_same_are_kept_once(spark):
+    # Made-up sessions: 50 with the same two moments, at different times; one with a third an hour later.
+    rows = [(f"s{s}", s + 10 * t, n) for s in range(50) for t, n in ((0, "view"), (0, "cart"), (1, "view"))]
+    rows += [("long", at, "view") for at in (0, 1, 4_000_000_000)]
+    letters = spark.createDataFrame([("view", "v"), ("cart", "c")], "event_name string, letter string")
+    trails = session_trails(spark.createDataFrame(rows, SCHEMA), letters).collect()
+    assert {r.rest: r.sessions for r in trails} == {" cv v": 50, " v v v": 1}
