@@ -1,13 +1,16 @@
 """Shard layouts: a suffix column, suffix partition folders, or events_<suffix> folders."""
 
 import datetime as dt
+import glob
 import tempfile
+import time
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from events import event, frame
-from webtrail.sources.shards import DAILY_TABLE, newest_shard_day, read_export, read_shards, table_path
+from webtrail.sources.shards import DAILY_TABLE, newest_shard_day, read_export, read_shards, table_path, write_shards
 
 
 def test_three_layouts_read_the_same_rows(spark, small_dir):
@@ -73,3 +76,22 @@ def test_an_unreadable_file_counts_only_inside_the_window(spark, tmp_path):
     assert read_export(spark, str(tmp_path), first="2024-01-09", last="2024-01-10").count() == 1
     with pytest.raises(Exception, match="part-9"):
         read_export(spark, str(tmp_path), first="2024-01-10", last="2024-01-11").collect()
+
+
+def test_shards_are_written_while_their_rows_are_read(spark, tmp_path):
+    folder = str(tmp_path / "shards")
+
+    def made_up(_):
+        yield pd.DataFrame({"table_suffix": ["20240102", "20240101"] * 500, "text": "x" * 1000})
+        # A task that sorts its rows first opens no file before it has all of them.
+        end = time.monotonic() + 20
+        while not (files := glob.glob(f"{folder}/**/*.parquet", recursive=True)) and time.monotonic() < end:
+            time.sleep(0.1)
+        yield pd.DataFrame({"table_suffix": ["20240103"], "text": [str(len(files))]})
+
+    rows = spark.range(1).coalesce(1).mapInPandas(made_up, "table_suffix string, text string")
+    write_shards(rows, folder, 300)
+    written = spark.read.schema("text string, table_suffix string").parquet(folder)
+    assert {r[0]: r[1] for r in written.groupBy("table_suffix").count().collect()} == {"20240101": 500, "20240102": 500, "20240103": 1}
+    assert int(written.where("table_suffix = '20240103'").first()["text"]) > 0
+    assert len(glob.glob(f"{folder}/table_suffix=20240101/*.parquet")) == 2
