@@ -2,6 +2,9 @@
 
 import random
 
+from pyspark.sql import functions as F
+
+from webtrail.functions import neighbours
 from webtrail.operators.visits import restore_session_ids
 from webtrail.sources.tables import RunScratch
 
@@ -55,3 +58,15 @@ def test_equals_a_walk_through_each_device(spark):
 
 def test_an_empty_export_stays_empty(spark):
     assert restored(spark, []) == []
+
+
+def test_a_long_history_is_put_in_order_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "ROWS_PER_TASK", 1000)
+    with RunScratch(spark) as scratch:
+        rows = scratch.materialize(spark.range(20_000).select(F.lit("a").alias("device"), (F.col("id") * MINUTE).alias("at")), "rows")
+        found = neighbours.add_nearest(rows, "device", "at", {"previous": F.col("at")}, {"next": F.col("at")})
+        per_task = found.groupBy(F.spark_partition_id()).agg(
+            F.count("*").alias("rows"), F.sum(F.col("next") - F.col("previous")).alias("span")
+        ).collect()
+    assert sum(r["span"] for r in per_task) == 2 * MINUTE * 19_998
+    assert max(r["rows"] for r in per_task) < 3000

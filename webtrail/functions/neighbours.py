@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from webtrail.functions.timeutil import MICROS_PER_HOUR
 
+#: Rows that a task keeps in memory to put them in order, for each direction of time.
+ROWS_PER_TASK = 250_000
+
 
 def add_nearest(
     rows: DataFrame, key: str, at: str, before: dict[str, Column] | None = None, after: dict[str, Column] | None = None
@@ -17,7 +20,8 @@ def add_nearest(
     with time: it is the time itself, or a struct that begins with it. `before` names the
     latest value of earlier rows and `after` the first value of later rows. They are found
     per hour of a key and then carried over its hours, so that a key with very many rows is
-    shared by many tasks. `rows` is read twice and should be a stored table.
+    shared by many tasks, whose number grows with the rows. `rows` is read several times and
+    should be a stored table.
     """
     before, after = before or {}, after or {}
     slices = [key, "_hour"]
@@ -37,7 +41,8 @@ def add_nearest(
     carried = hours.select(
         *slices, *[c.alias(f"_far_{n}") for n, c in nearest([key], "_hour", {n: F.col(n) for n in values}).items()]
     )
-    near = sliced.withColumns({f"_near_{n}": c for n, c in nearest(slices, at, values).items()})
+    tasks = 1 + rows.count() // ROWS_PER_TASK
+    near = sliced.repartition(tasks, *slices).withColumns({f"_near_{n}": c for n, c in nearest(slices, at, values).items()})
     return near.join(carried, slices).select(
         *rows.columns, *[F.coalesce(f"_near_{n}", f"_far_{n}").alias(n) for n in values]
     )

@@ -21,11 +21,13 @@ def restore_session_ids(staged: DataFrame, scratch: RunScratch) -> DataFrame:
     time the smallest id counts. A visit without any session gets one named after the device
     and the visit's first second (new). `origin` is NULL for events left as they are: those
     that had a session, and those without a device. Only events without a session are shuffled
-    whole.
+    whole, and of the others only the times of devices that have such events.
     """
     device, at = "fpc_id", "event_timestamp"
+    lacking = F.col(device).isNotNull() & F.col("session_id").isNull()
+    devices = scratch.materialize(staged.where(lacking).select(device).distinct(), "devices-to-restore")
     moments = scratch.materialize(
-        staged.where(F.col(device).isNotNull()).groupBy(device, at).agg(
+        staged.join(devices, device, "left_semi").groupBy(device, at).agg(
             F.min("session_id").alias("known"), F.bool_or(F.col("session_id").isNull()).alias("lacking")
         ),
         "device-moments",
@@ -53,9 +55,8 @@ def restore_session_ids(staged: DataFrame, scratch: RunScratch) -> DataFrame:
         ),
         "restored-sessions",
     )
-    scratch.discard(moments)
-    scratch.discard(visits)
+    for table in (devices, moments, visits):
+        scratch.discard(table)
 
-    lacking = F.col(device).isNotNull() & F.col("session_id").isNull()
     restored = staged.where(lacking).drop("session_id").join(found, [device, at])
     return staged.where(~lacking).withColumn("origin", F.lit(None).cast("string")).unionByName(restored)
