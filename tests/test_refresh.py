@@ -10,7 +10,7 @@ from compare import normalize
 from events import event, frame
 from webtrail.plans import build, jobs
 from webtrail.sources.shards import read_export
-from webtrail.sources.tables import new_table_path
+from webtrail.sources.tables import RunScratch, new_table_path
 
 SETUP = dt.date(2024, 1, 31)
 RUN = dt.date(2024, 2, 5)
@@ -134,6 +134,23 @@ def test_day_by_day_replay_matches_full_build(spark, inputs):
     assert keep(replayed) == keep(full)
 
 
+def test_merged_session_parts_equal_sessions_of_events(spark, inputs):
+    raw, clauses = inputs
+    last = dt.date(2024, 1, 14)
+    with RunScratch(spark) as scratch:
+        parts = build.session_parts(spark, raw, clauses, last, scratch)
+        merged = build.build_session_table(spark, raw, clauses, new_table_path(spark, "s"), last, parts=parts)
+    assert rows(merged) == rows(build.build_session_table(spark, raw, clauses, new_table_path(spark, "s"), last))
+
+
+def test_successive_runs_read_the_events_once(spark, small_dir, inputs, monkeypatch):
+    raw, clauses = inputs
+    reads, real = [], build.stage_events
+    monkeypatch.setattr(build, "stage_events", lambda events: reads.append(1) or real(events))
+    build.replay_session_table(spark, raw, clauses, new_table_path(spark, "replay"), "2024-01-09", "2024-01-11")
+    assert len(reads) == 1
+
+
 def test_channel_report_incremental_equals_full_build(spark, inputs):
     raw, clauses = inputs
     sessions_path = new_table_path(spark, "sessions")
