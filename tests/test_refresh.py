@@ -149,6 +149,8 @@ def test_successive_runs_read_the_events_once(spark, small_dir, inputs, monkeypa
     monkeypatch.setattr(build, "stage_events", lambda events: reads.append(1) or real(events))
     build.replay_session_table(spark, raw, clauses, new_table_path(spark, "replay"), "2024-01-09", "2024-01-11")
     assert len(reads) == 1
+    jobs.customer_profile_history(spark, small_dir, ["2024-01-09", "2024-01-11"])
+    assert len(reads) == 2
 
 
 def test_channel_report_incremental_equals_full_build(spark, inputs):
